@@ -253,9 +253,14 @@ DURATION_SECONDS_SQL = (
     "THEN TRY_CAST(regexp_extract(trim({c}), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INTEGER) END"
 )
 
-TOPIC_CATALOG_SQL = f"""
+
+
+def topic_catalog_sql(required) -> str:
+    """Reference SQL of :func:`build_topic_catalog` for the given tags."""
+    wanted = ", ".join("'" + t.replace("'", "''") + "'" for t in sorted(set(required)))
+    return f"""
 WITH catalog AS ({CATALOG_SQL}),
-topic AS (SELECT * FROM catalog WHERE list_has_all(tags, ['music', 'performance'])),
+topic AS (SELECT * FROM catalog WHERE list_has_all(tags, [{wanted}]::VARCHAR[])),
 topic_keys AS (SELECT DISTINCT _id FROM topic WHERE _id IS NOT NULL),
 pruned AS (
   SELECT s._id, list_sort(list(DISTINCT s.w)) AS kept
@@ -269,6 +274,13 @@ SELECT t._id, t.title, t.speakers, t.url, t.event, t.description,
 FROM secs t LEFT JOIN pruned p ON t._id = p._id
 """
 
+
+TOPIC_CATALOG_SQL = topic_catalog_sql(DEFAULT_TOPIC)
+
+TOPIC_CATALOGS_BATCH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{topic_name(t)}' AS topic, * FROM ({topic_catalog_sql(t)})" for t in DEFAULT_TOPICS
+)
+
 AUDIT_TALK_KEYS_SQL = """
 SELECT count(*) AS total_rows, count(id) AS keyed_rows, count(DISTINCT id) AS distinct_keys FROM talks
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from talkshelf.functions.responses import decode_responses, response_outcome
 from talkshelf.operators.lookup import watch_next
 from talkshelf.plans.catalog import build_catalog
+from talkshelf.plans.lookups import WATCH_NEXT_SQL
 from talkshelf.sources.tables import read_extracts, read_table
 
 
@@ -95,3 +96,52 @@ SELECT outcome, count(*) AS responses,
        count(DISTINCT request_id) AS requests
 FROM r GROUP BY outcome
 """
+
+DECODE_API_RESPONSES_SQL = """
+WITH r AS (
+  SELECT request_id, status, body,
+         CASE WHEN status <> 200 THEN 'http_error'
+              WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+                THEN CASE WHEN json_array_length(body) > 0 THEN 'ok' ELSE 'empty' END
+              WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_exists(body, '$.suggestions')
+                THEN CASE WHEN json_type(body, '$.suggestions') = 'ARRAY' AND json_array_length(body, '$.suggestions') > 0
+                          THEN 'ok' ELSE 'empty' END
+              ELSE 'bad_format' END AS outcome
+  FROM api_responses),
+ok AS (
+  SELECT request_id, status, outcome,
+         CASE WHEN json_type(body) = 'ARRAY' THEN body ELSE json_extract(body, '$.suggestions') END AS lst
+  FROM r WHERE outcome = 'ok'),
+el AS (
+  SELECT request_id, status, outcome, CAST(i AS INTEGER) AS pos, json_extract(lst, '$[' || i || ']') AS e
+  FROM ok, range(CAST(json_array_length(lst) AS BIGINT)) g(i))
+SELECT request_id, status, outcome, pos,
+       CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$._id') END AS _id,
+       CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.title') END AS title,
+       CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.description') END AS description,
+       CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.speakers') END AS speakers,
+       CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.url') END AS url,
+       CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.likes') = 'ARRAY'
+            THEN json_transform(json_extract(e, '$.likes'), '["VARCHAR"]') END AS likes
+FROM el
+UNION ALL
+SELECT request_id, status, outcome, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM r WHERE outcome <> 'ok'
+"""
+
+RECONCILE_WATCH_NEXT_RESPONSES_SQL = f"""
+WITH d AS ({DECODE_API_RESPONSES_SQL}),
+expected AS (SELECT DISTINCT request_id, _id FROM ({WATCH_NEXT_SQL})),
+answered AS (SELECT DISTINCT request_id FROM d WHERE outcome IN ('ok', 'empty')
+             AND request_id IN (SELECT request_id FROM next_requests)),
+returned AS (SELECT DISTINCT request_id, _id FROM d WHERE outcome = 'ok' AND _id IS NOT NULL),
+c AS (
+  SELECT a.request_id,
+    (SELECT count(*) FROM expected e WHERE e.request_id = a.request_id) AS expected_count,
+    (SELECT count(*) FROM returned x WHERE x.request_id = a.request_id) AS returned_count,
+    (SELECT count(*) FROM expected e WHERE e.request_id = a.request_id
+       AND NOT EXISTS (SELECT 1 FROM returned x WHERE x.request_id = e.request_id AND x._id = e._id)) AS missing_count,
+    (SELECT count(*) FROM returned x WHERE x.request_id = a.request_id
+       AND NOT EXISTS (SELECT 1 FROM expected e WHERE x.request_id = e.request_id AND x._id = e._id)) AS extra_count
+  FROM answered a)
+SELECT *, CASE WHEN missing_count = 0 AND extra_count = 0 THEN 'match' ELSE 'mismatch' END AS verdict FROM c
+"""
