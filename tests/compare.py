@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 from collections import Counter
 
+import duckdb
+
 from pyspark.sql import DataFrame
 
 
@@ -44,3 +47,19 @@ def assert_same(df: DataFrame, con, sql: str, places: int = 9) -> None:
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
     )
+
+
+TABLES = (
+    "talks", "talk_details", "talk_tags", "related_videos", "like_toggles",
+    "tag_requests", "next_requests", "api_responses", "talk_analysis",
+)
+
+
+def duck_for(source_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(source_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

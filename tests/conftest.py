@@ -5,16 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "talks", "talk_details", "talk_tags", "related_videos", "like_toggles",
-    "tag_requests", "next_requests", "api_responses", "talk_analysis",
-)
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -49,13 +42,3 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         path = os.path.join(data_root(), "sf0.001")
     return path
-
-
-def duck_for(source_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(source_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

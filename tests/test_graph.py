@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from conftest import duck_for
+from compare import duck_for
 from talkshelf.plans import graph
 
 

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import duck_for
+from compare import duck_for
 from talkshelf.plans.likes import LIKED_PAIRS_SQL
 from talkshelf.streaming import likes as S
 
