@@ -9,9 +9,11 @@ Plan shape. Every join and aggregation is keyed on the talk id, so Spark
 hash-partitions the talks once and the tag and link aggregates arrive already
 partitioned on the same key; the left joins then run without further
 exchanges (or as broadcasts when AQE measures a small side). Links are
-validated with a semi-join against the distinct talk keys, and the topic cut
-finds its talk ids from the tag rows first, then prunes talks, tags and links
-before anything is nested, so the cut never builds the full catalog.
+validated with a semi-join against the distinct talk keys. The topic cut reads
+each extract once: one aggregation over the tag rows yields both the tag lists
+and topic membership, and one aggregation over the valid links yields each
+source's targets inside the topic, so no list of ids ever passes through the
+driver.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ from talkshelf.functions.durations import format_duration, parse_seconds
 from talkshelf.operators.links import (
     attach_watch_next,
     collect_adjacency,
-    keep_sources,
     talk_keys,
     valid_edges,
 )
@@ -69,23 +70,6 @@ def build_catalog(talks: DataFrame, details: DataFrame, tags: DataFrame, related
     return _nest(talks, details, tags, valid_edges(related, talks))
 
 
-def topic_keys(talks: DataFrame, tags: DataFrame, required: Iterable[str]) -> DataFrame:
-    """Distinct talk keys (``_key``) whose tag rows include every required tag.
-
-    Only tag rows naming a required tag are read, and a key must also be a talk
-    key. With no required tags, any talk with at least one tag row qualifies.
-    """
-    wanted = sorted(set(required))
-    rows = tags.where(F.col("id").isNotNull())
-    if wanted:
-        rows = rows.where(F.col("tag").isin(wanted))
-        hits = rows.groupBy(F.col("id").alias("_key")).agg(F.count_distinct("tag").alias("_n"))
-        keys = hits.where(F.col("_n") == F.lit(len(wanted))).select("_key")
-    else:
-        keys = rows.select(F.col("id").alias("_key")).distinct()
-    return keys.join(talk_keys(talks), "_key", "left_semi")
-
-
 def build_topic_catalog(
     talks: DataFrame,
     details: DataFrame,
@@ -99,28 +83,34 @@ def build_topic_catalog(
     target is itself in the topic; a talk with no valid links keeps a null
     list, one whose links all leave the topic gets ``[]``. ``duration`` is
     shown as ``MM:SS`` (see :func:`talkshelf.functions.format_duration`).
+
+    One aggregation over the tag rows gives every talk's tag list and whether
+    it carries all required tags; one aggregation over the valid links gives
+    every source's inside-topic targets. Both are keyed on the talk id, like
+    the joins that attach them.
     """
-    keys = topic_keys(talks, tags, required)
-    topic_talks = talks.join(keys, talks["id"] == keys["_key"], "left_semi")
-    topic_details = details.join(keys, details["id"] == keys["_key"], "left_semi")
-    topic_tags = tags.join(keys, tags["id"] == keys["_key"], "left_semi")
-    # Links of topic talks that are valid in the full catalog decide null vs [].
-    out_edges = keep_sources(valid_edges(related, talks), keys)
-    has_links = out_edges.select(F.col("id").alias("_src")).distinct()
-    inside = out_edges.join(keys, out_edges["related_id"] == keys["_key"], "left_semi")
-    pruned = (
-        inside.groupBy(F.col("id").alias("_adj_key"))
-        .agg(F.sort_array(F.collect_set("related_id")).alias("_inside"))
+    wanted = sorted(set(required))
+    hits = [F.max((F.col("tag") == F.lit(t)).cast("int")) for t in wanted]
+    per_talk = tags.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_tag_key")).agg(
+        F.sort_array(F.collect_list("tag")).alias("tags"),
+        (sum(hits[1:], hits[0]) if hits else F.lit(0)).alias("_hits"),
     )
+    member = per_talk.where(F.col("_hits") == F.lit(len(wanted))).select("_tag_key", "tags")
     others = [c for c in talks.columns if c != "id" and c not in DETAIL_FIELDS]
-    docs = attach_tags(attach_details(topic_talks.select("id", *others), topic_details), collect_tags(topic_tags))
-    docs = (
-        docs.join(has_links, docs["id"] == has_links["_src"], "left")
-        .join(pruned, docs["id"] == pruned["_adj_key"], "left")
+    docs = talks.select("id", *others).join(member, F.col("id") == F.col("_tag_key")).drop("_tag_key")
+    docs = attach_details(docs, details)
+    # Per source: its valid links and which of them point inside the topic.
+    inside_keys = member.select(F.col("_tag_key").alias("_inside_key")).join(
+        talk_keys(talks), F.col("_inside_key") == F.col("_key"), "left_semi"
     )
-    links = F.when(
-        F.col("_src").isNotNull(), F.coalesce(F.col("_inside"), F.array().cast("array<string>"))
+    edges = valid_edges(related, talks)
+    marked = edges.join(inside_keys, edges["related_id"] == inside_keys["_inside_key"], "left")
+    per_source = marked.groupBy(F.col("id").alias("_adj_key")).agg(
+        F.sort_array(
+            F.collect_set(F.when(F.col("_inside_key").isNotNull(), F.col("related_id")))
+        ).alias("_inside")
     )
+    docs = docs.join(per_source, docs["id"] == per_source["_adj_key"], "left")
     return docs.select(
         F.col("id").alias("_id"),
         *others,
@@ -128,7 +118,7 @@ def build_topic_catalog(
         format_duration(parse_seconds("duration")).alias("duration"),
         "publishedAt",
         "tags",
-        links.alias("Watch_next_id"),
+        F.when(F.col("_adj_key").isNotNull(), F.col("_inside")).alias("Watch_next_id"),
     )
 
 
