@@ -62,59 +62,54 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_rounds: int = 300,
+    tol: float = 1e-10,
+    max_rounds: int = 400,
 ) -> DataFrame:
     """PageRank scores (summing to 1) by power iteration.
 
     ``score(v) = (1-d)/N + d * (sum over u->v of score(u)/outdeg(u)
-    + sum over nodes w without out-links of score(w)/N)``. Rounds stop when the
-    L1 change falls below ``tol``. Each round is one join of the weighted edges
-    with the scores (keyed on the source) and one sum per target, combined
-    map-side; only two numbers per round reach the driver: the change and the
-    score mass of nodes without out-links.
+    + sum over nodes w without out-links of score(w)/N)``.
+
+    With uniform teleport and uniform redistribution of the mass of nodes
+    without out-links, the scores are proportional to the solution of
+    ``y = 1/N + d * M y`` (mass of such nodes simply leaks), so the rounds need
+    no global sum and the scores are ``y`` normalised once at the end. Each
+    round is one join of the weighted links with ``y`` keyed on the source and
+    one sum per target, combined map-side. Rounds are chained lazily and cut
+    into the shared checkpoint folder every few rounds; the relative L1 change
+    is checked there and iteration stops below ``tol``.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("_id"), F.lit(0.0).alias("score")).limit(0)
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
+    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w"))
     weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
-    flagged = nodes.join(outdeg.select(F.col("src").alias("node"), F.lit(False).alias("_sink")), "node", "left")
-    flagged = flagged.select("node", F.coalesce("_sink", F.lit(True)).alias("_sink"))
-    rounds = _Rounds()
-    ranks = rounds.keep(flagged.select("node", "_sink", F.lit(1.0 / n).alias("score")))
-    sink_mass = ranks.where("_sink").agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        # One reference to the previous round per round keeps the plan a chain:
-        # each node sends its own score to itself and a share along each link.
-        sent = ranks.join(weighted, ranks["node"] == weighted["src"], "left").select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("node").alias("to"), F.lit(0.0).alias("_in"),
-                             F.col("score").alias("_old"), F.col("_sink").alias("_s")),
-                    F.struct(F.col("dst").alias("to"), (F.col("score") * F.col("_w")).alias("_in"),
-                             F.lit(None).cast("double").alias("_old"), F.lit(None).cast("boolean").alias("_s")),
-                )
-            ).alias("_m")
-        ).where(F.col("_m.to").isNotNull())
-        base = (1.0 - damping) / n + damping * sink_mass / n
-        fresh = sent.groupBy(F.col("_m.to").alias("node")).agg(
-            F.max("_m._s").alias("_sink"), F.max("_m._old").alias("_old"), F.sum("_m._in").alias("_in")
-        ).select(
-            "node", "_sink", "_old", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("score")
-        )
-        fresh = rounds.keep(fresh)
-        stats = fresh.agg(
-            F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
-            F.sum(F.when(F.col("_sink"), F.col("score"))).alias("sink"),
-        ).first()
-        ranks = fresh.select("node", "_sink", "score")
-        sink_mass = stats["sink"] or 0.0
-        if stats["delta"] < tol:
+    teleport = 1.0 / n
+    y = cut_lineage(nodes.select("node", F.lit(teleport).alias("y"), F.lit(0.0).alias("_prev")))
+    for done in range(0, max_rounds, CHECKPOINT_EVERY):
+        for _ in range(CHECKPOINT_EVERY):
+            # Each node sends its own value to itself (kept as _prev) and a
+            # damped share along each link; one reference to the last round.
+            sent = y.join(weighted, y["node"] == weighted["src"], "left").select(
+                F.explode(
+                    F.array(
+                        F.struct(F.col("node").alias("to"), F.lit(0.0).alias("_in"), F.col("y").alias("_old")),
+                        F.struct(F.col("dst").alias("to"), (F.col("y") * F.col("_w")).alias("_in"),
+                                 F.lit(None).cast("double").alias("_old")),
+                    )
+                ).alias("_m")
+            ).where(F.col("_m.to").isNotNull())
+            y = sent.groupBy(F.col("_m.to").alias("node")).agg(
+                (F.lit(teleport) + F.sum("_m._in")).alias("y"), F.max("_m._old").alias("_prev")
+            )
+        y = cut_lineage(y)
+        stats = y.agg(F.sum(F.abs(F.col("y") - F.col("_prev"))).alias("delta"), F.sum("y").alias("total")).first()
+        if stats["delta"] < tol * stats["total"]:
             break
     weighted.unpersist()
-    return ranks.select(F.col("node").alias("_id"), "score")
+    total = y.agg(F.sum("y")).first()[0]
+    return y.select(F.col("node").alias("_id"), (F.col("y") / F.lit(total)).alias("score"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
