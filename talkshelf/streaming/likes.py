@@ -15,8 +15,12 @@ files. Each job is a built-in streaming aggregation in update mode:
 Every micro-batch is written by ``foreachBatch`` into its own
 ``batch_id=<n>`` folder of the sink, overwriting that folder, so a batch that
 is replayed after a failure rewrites the same rows. Readers keep the latest row
-per key. The checkpoint location holds offsets and state, so a stopped query
-resumes where it left off without loss or double counting.
+per key. Every :data:`COMPACT_EVERY` batches the handler writes the whole
+current table as that batch's folder and records it under ``_compacted``;
+readers then only scan folders from the last compacted batch on, so reads do
+not slow down as the stream ages. The checkpoint location holds offsets and
+state, so a stopped query resumes where it left off without loss or double
+counting.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 TOGGLE_SCHEMA = "event_id bigint, ts timestamp, videoId string, userId string, ok boolean"
 PAIR = ["videoId", "userId"]
+COMPACT_EVERY = 20
 
 
 def read_toggle_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,30 +44,39 @@ def read_toggle_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
-def _batch_path(sink: str, batch_id: int) -> str:
-    return f"{sink.rstrip('/')}/batch_id={batch_id}"
-
-
-def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def _sink_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def _last_compacted(spark: SparkSession, sink: str, before: int | None) -> int:
+    """The highest compacted batch id (below ``before`` when given), or 0."""
+    fs, hpath = _fs(spark, f"{sink.rstrip('/')}/_compacted")
+    if not fs.exists(hpath):
+        return 0
+    ids = [int(st.getPath().getName()) for st in fs.listStatus(hpath)]
+    ids = [i for i in ids if before is None or i < before]
+    return max(ids, default=0)
+
+
 def read_latest(spark: SparkSession, sink: str, keys: list[str], schema: str, before: int | None = None) -> DataFrame:
     """The latest row per key across the sink's batch folders.
 
-    ``before`` limits the read to batches with a smaller id (used while
-    writing batch ``before`` so that a replay sees the same earlier state).
+    Only folders from the last compacted batch on are read (partition
+    pruning on ``batch_id``). ``before`` limits the read to batches with a
+    smaller id (used while writing batch ``before`` so that a replay sees the
+    same earlier state).
     """
     if not _sink_exists(spark, sink):
         return spark.createDataFrame([], schema)
     rows = spark.read.option("basePath", sink).parquet(sink)
+    rows = rows.where(F.col("batch_id") >= F.lit(_last_compacted(spark, sink, before)))
     if before is not None:
         rows = rows.where(F.col("batch_id") < F.lit(before))
     values = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] not in keys]
@@ -70,6 +84,25 @@ def read_latest(spark: SparkSession, sink: str, keys: list[str], schema: str, be
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
+def _write_batch(df: DataFrame, sink: str, batch_id: int, keys: list[str] | None = None, schema: str | None = None) -> None:
+    """Writes one batch folder; every COMPACT_EVERY batches, the whole table.
+
+    A compacting batch merges its rows over the latest rows of the earlier
+    batches (its own rows win) and marks itself under ``_compacted``.
+    """
+    spark = df.sparkSession
+    path = f"{sink.rstrip('/')}/batch_id={batch_id}"
+    if keys and schema and batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+        earlier = read_latest(spark, sink, keys, schema, before=batch_id)
+        df = earlier.join(df.select(*keys), keys, "left_anti").unionByName(df)
+        df.write.mode("overwrite").parquet(path)
+        spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("overwrite").parquet(
+            f"{sink.rstrip('/')}/_compacted/{batch_id}"
+        )
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
 def _start(
     frame: DataFrame,
     checkpoint: str,
@@ -99,7 +132,7 @@ def run_like_state(toggles: DataFrame, checkpoint: str, sink: str) -> StreamingQ
     """Starts the like-state stream; each batch emits the pairs that changed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(*PAIR, "liked"), sink, batch_id)
+        _write_batch(batch.select(*PAIR, "liked"), sink, batch_id, PAIR, LIKE_STATE_SCHEMA)
 
     return _start(pair_counts(toggles), checkpoint, handle, "like_state")
 
@@ -138,8 +171,8 @@ def run_like_counts(toggles: DataFrame, checkpoint: str, sink: str) -> Streaming
         totals = delta.join(old, "videoId", "left").select(
             "videoId", (F.coalesce(F.col("likers"), F.lit(0)) + F.col("_delta")).cast("long").alias("likers")
         )
-        _write_batch(totals, counts_sink, batch_id)
-        _write_batch(changed, pairs_sink, batch_id)
+        _write_batch(totals, counts_sink, batch_id, ["videoId"], LIKE_COUNT_SCHEMA)
+        _write_batch(changed, pairs_sink, batch_id, PAIR, LIKE_STATE_SCHEMA)
         changed.unpersist()
 
     return _start(pair_counts(toggles), checkpoint, handle, "like_counts")
@@ -163,7 +196,7 @@ def run_hourly_counts(toggles: DataFrame, checkpoint: str, sink: str) -> Streami
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, sink, batch_id)
+        _write_batch(batch, sink, batch_id, ["window_start"], HOURLY_SCHEMA)
 
     return _start(rows, checkpoint, handle, "hourly_toggles")
 

@@ -67,3 +67,17 @@ def test_replayed_batch_is_harmless(spark, small_dir):
     S._write_batch(rows, f"{work}/state/sink", 0)
     after = sorted(map(tuple, S.like_state(spark, f"{work}/state/sink").collect()))
     assert before == after
+
+
+def test_compacted_sinks_give_the_same_answer(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    work = tempfile.mkdtemp(prefix="run-compact-")
+    _split(spark, odd_dir, f"{work}/log", 7)
+    con = duck_for(odd_dir)
+    state = S.stream_like_state(spark, f"{work}/log", f"{work}/state", max_files_per_trigger=1)
+    counts = S.stream_like_counts(spark, f"{work}/log", f"{work}/counts", max_files_per_trigger=1)
+    hourly = S.stream_hourly_counts(spark, f"{work}/log", f"{work}/hourly", max_files_per_trigger=1)
+    assert os.path.isdir(f"{work}/state/sink/_compacted/2")
+    assert_same(state.where("liked").select("videoId", "userId"), con, LIKED_PAIRS_SQL)
+    assert_same(counts, con, PAIR_COUNTS_SQL)
+    assert_same(hourly, con, HOURLY_SQL)
