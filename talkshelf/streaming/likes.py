@@ -119,8 +119,16 @@ def _start(
     )
 
 
-def pair_counts(toggles: DataFrame) -> DataFrame:
-    """Streaming confirmed-toggle count per pair, with the current ``liked`` flag."""
+def pair_counts(toggles: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+    """Streaming confirmed-toggle count per pair, with the current ``liked`` flag.
+
+    With ``dedupe_within`` (for example ``"1 hour"``), repeated deliveries of
+    an ``event_id`` within that event-time distance count once. Rows further
+    behind the watermark than that are then dropped by Spark, which can leave
+    their pair inverted, so it is off by default.
+    """
+    if dedupe_within:
+        toggles = toggles.withWatermark("ts", dedupe_within).dropDuplicatesWithinWatermark(["event_id"])
     counts = toggles.where(F.col("ok")).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("toggles"))
     return counts.select(*PAIR, ((F.col("toggles") % 2) == 1).alias("liked"))
 
@@ -128,13 +136,13 @@ def pair_counts(toggles: DataFrame) -> DataFrame:
 LIKE_STATE_SCHEMA = "videoId string, userId string, liked boolean"
 
 
-def run_like_state(toggles: DataFrame, checkpoint: str, sink: str) -> StreamingQuery:
+def run_like_state(toggles: DataFrame, checkpoint: str, sink: str, dedupe_within: str | None = None) -> StreamingQuery:
     """Starts the like-state stream; each batch emits the pairs that changed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.select(*PAIR, "liked"), sink, batch_id, PAIR, LIKE_STATE_SCHEMA)
 
-    return _start(pair_counts(toggles), checkpoint, handle, "like_state")
+    return _start(pair_counts(toggles, dedupe_within), checkpoint, handle, "like_state")
 
 
 def like_state(spark: SparkSession, sink: str) -> DataFrame:
@@ -213,10 +221,16 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
 
-def stream_like_state(spark: SparkSession, toggle_path: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_like_state(
+    spark: SparkSession,
+    toggle_path: str,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    dedupe_within: str | None = None,
+) -> DataFrame:
     """Runs the like-state stream over ``toggle_path`` to its end; returns the state."""
     stream = read_toggle_stream(spark, toggle_path, max_files_per_trigger)
-    run_to_end(run_like_state(stream, f"{work}/checkpoint", f"{work}/sink"))
+    run_to_end(run_like_state(stream, f"{work}/checkpoint", f"{work}/sink", dedupe_within))
     return like_state(spark, f"{work}/sink")
 
 

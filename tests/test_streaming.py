@@ -81,3 +81,16 @@ def test_compacted_sinks_give_the_same_answer(spark, odd_dir, monkeypatch):
     assert_same(state.where("liked").select("videoId", "userId"), con, LIKED_PAIRS_SQL)
     assert_same(counts, con, PAIR_COUNTS_SQL)
     assert_same(hourly, con, HOURLY_SQL)
+
+
+def test_dedupe_within_counts_a_repeated_delivery_once(spark):
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="run-dedupe-")
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [(1, t0, "a", "u", True), (1, t0, "a", "u", True), (2, t0, "b", "u", True)]
+    spark.createDataFrame(rows, S.TOGGLE_SCHEMA).write.parquet(f"{work}/log")
+    raw = S.stream_like_state(spark, f"{work}/log", f"{work}/raw")
+    deduped = S.stream_like_state(spark, f"{work}/log", f"{work}/dedup", dedupe_within="1 hour")
+    assert {(r["videoId"], r["liked"]) for r in raw.collect()} == {("a", False), ("b", True)}
+    assert {(r["videoId"], r["liked"]) for r in deduped.collect()} == {("a", True), ("b", True)}
