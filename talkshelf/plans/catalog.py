@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.functions.durations import format_duration, parse_seconds
@@ -83,75 +83,117 @@ def build_topic_catalog(
     target is itself in the topic; a talk with no valid links keeps a null
     list, one whose links all leave the topic gets ``[]``. ``duration`` is
     shown as ``MM:SS`` (see :func:`talkshelf.functions.format_duration`).
+    """
+    return _topic_cuts(talks, details, tags, related, [required]).drop("topic")
+
+
+def topic_name(required: Iterable[str]) -> str:
+    """A topic's label: its tags sorted by code point and joined by ``+``."""
+    return "+".join(sorted(set(required)))
 
-    One aggregation over the tag rows gives every talk's tag list and whether
-    it carries all required tags; one aggregation over the valid links gives
-    every source's inside-topic targets. Both are keyed on the talk id, like
-    the joins that attach them.
+
+def topic_catalogs(
+    talks: DataFrame,
+    details: DataFrame,
+    tags: DataFrame,
+    related: DataFrame,
+    topics: Sequence[Iterable[str]] = DEFAULT_TOPICS,
+) -> DataFrame:
+    """Several topic catalogs in one plan, with a leading ``topic`` column.
+
+    Each topic's links are pruned to that topic's own talks, so a talk in two
+    topics may carry two different lists. All topics share one pass over the
+    extracts; see :func:`_topic_cuts`.
+    """
+    return _topic_cuts(talks, details, tags, related, topics)
+
+
+def _topic_cuts(
+    talks: DataFrame,
+    details: DataFrame,
+    tags: DataFrame,
+    related: DataFrame,
+    topics: Sequence[Iterable[str]],
+) -> DataFrame:
+    """Rows of every topic catalog, computed in one pass over the extracts.
+
+    One aggregation over the tag rows gives each talk's tag list and, per
+    topic, whether it carries all of that topic's tags. One aggregation over
+    the valid links gives, per source and per topic, the targets inside the
+    topic. Both are keyed on the talk id, like the joins that attach them, so
+    the shuffles do not grow with the number of topics; each catalog row is
+    then repeated once per topic it belongs to by a narrow explode. Topics are
+    a short parameter list, so the per-topic columns are few.
     """
-    wanted = sorted(set(required))
-    hits = [F.max((F.col("tag") == F.lit(t)).cast("int")) for t in wanted]
+    cuts = [(topic_name(t), sorted(set(t))) for t in topics]
+    if not cuts:
+        raise ValueError("at least one topic is required")
+    every = sorted({tag for _, wanted in cuts for tag in wanted})
+    carries = {
+        tag: F.coalesce(F.max((F.col("tag") == F.lit(tag)).cast("int")), F.lit(0)).alias(f"_has_{i}")
+        for i, tag in enumerate(every)
+    }
     per_talk = tags.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_tag_key")).agg(
-        F.sort_array(F.collect_list("tag")).alias("tags"),
-        (sum(hits[1:], hits[0]) if hits else F.lit(0)).alias("_hits"),
+        F.sort_array(F.collect_list("tag")).alias("tags"), *carries.values()
     )
-    member = per_talk.where(F.col("_hits") == F.lit(len(wanted))).select("_tag_key", "tags")
+    flags = []
+    for k, (_, wanted) in enumerate(cuts):
+        cond = F.lit(True)
+        for tag in wanted:
+            cond = cond & (F.col(f"_has_{every.index(tag)}") == F.lit(1))
+        flags.append(cond.alias(f"_in_{k}"))
+    member = per_talk.select("_tag_key", "tags", *flags)
+    member = member.where(_any_of([F.col(f"_in_{k}") for k in range(len(cuts))]))
     others = [c for c in talks.columns if c != "id" and c not in DETAIL_FIELDS]
     docs = talks.select("id", *others).join(member, F.col("id") == F.col("_tag_key")).drop("_tag_key")
     docs = attach_details(docs, details)
-    # Per source: its valid links and which of them point inside the topic.
-    inside_keys = member.select(F.col("_tag_key").alias("_inside_key")).join(
-        talk_keys(talks), F.col("_inside_key") == F.col("_key"), "left_semi"
-    )
+    # Per source: its valid links and, per topic, those pointing inside it.
+    inside_keys = member.select(
+        F.col("_tag_key").alias("_inside_key"),
+        *[F.col(f"_in_{k}").alias(f"_to_{k}") for k in range(len(cuts))],
+    ).join(talk_keys(talks), F.col("_inside_key") == F.col("_key"), "left_semi")
     edges = valid_edges(related, talks)
     marked = edges.join(inside_keys, edges["related_id"] == inside_keys["_inside_key"], "left")
     per_source = marked.groupBy(F.col("id").alias("_adj_key")).agg(
-        F.sort_array(
-            F.collect_set(F.when(F.col("_inside_key").isNotNull(), F.col("related_id")))
-        ).alias("_inside")
+        *[
+            F.sort_array(F.collect_set(F.when(F.col(f"_to_{k}"), F.col("related_id")))).alias(f"_inside_{k}")
+            for k in range(len(cuts))
+        ]
     )
     docs = docs.join(per_source, docs["id"] == per_source["_adj_key"], "left")
-    return docs.select(
+    cut = F.explode(
+        F.filter(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("topic"),
+                        F.col(f"_in_{k}").alias("member"),
+                        F.col(f"_inside_{k}").alias("links"),
+                    )
+                    for k, (name, _) in enumerate(cuts)
+                ]
+            ),
+            lambda c: c["member"],
+        )
+    ).alias("_cut")
+    return docs.select("*", cut).select(
+        F.col("_cut.topic").alias("topic"),
         F.col("id").alias("_id"),
         *others,
         "description",
         format_duration(parse_seconds("duration")).alias("duration"),
         "publishedAt",
         "tags",
-        F.when(F.col("_adj_key").isNotNull(), F.col("_inside")).alias("Watch_next_id"),
+        F.when(F.col("_adj_key").isNotNull(), F.col("_cut.links")).alias("Watch_next_id"),
     )
 
 
-def topic_name(required: Iterable[str]) -> str:
-    """A topic's label: its tags sorted by code point and joined by ``+``."""
-    return "+".join(sorted(set(required)))
-
-
-def topic_catalogs(
-    talks: DataFrame,
-    details: DataFrame,
-    tags: DataFrame,
-    related: DataFrame,
-    topics: Sequence[Iterable[str]] = DEFAULT_TOPICS,
-) -> DataFrame:
-    """Several topic catalogs in one plan, with a leading ``topic`` column.
-
-    Each topic's links are pruned to that topic's own talks, so a talk in two
-    topics may carry two different lists. Topics are a short parameter list;
-    the union shares the scans of the four extracts.
-    """
-    parts = [
-        build_topic_catalog(talks, details, tags, related, required=topic).select(
-            F.lit(topic_name(topic)).alias("topic"), "*"
-        )
-        for topic in topics
-    ]
-    if not parts:
-        raise ValueError("at least one topic is required")
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+def _any_of(conds: Sequence[Column]) -> Column:
+    """True when any of ``conds`` is true."""
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
 
 
 def catalog_audit(talks: DataFrame) -> dict[str, int]:
