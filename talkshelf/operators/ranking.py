@@ -4,9 +4,10 @@ A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of
 a group to one task, so a group holding a third of the rows stalls the job.
 :func:`ordered_positions` instead range-partitions on ``(g, o)``, numbers the
 rows inside each range partition, and adds the row counts of the preceding
-partitions. Only one small table crosses the partitions: one row per
-partition. Top-k per group with a literal ``k`` should use
-:func:`top_per_group`, which lets Spark trim each group before the shuffle.
+partitions. Only small tables cross the partitions: one row per partition,
+and one row per (partition, group) to find where each group starts. Top-k
+per group with a literal ``k`` should use :func:`top_per_group`, which lets
+Spark trim each group before the shuffle.
 """
 
 from __future__ import annotations
@@ -49,8 +50,14 @@ def ordered_positions(
     # One row per partition: a proven size bound, so it is broadcast.
     placed = ranged.join(F.broadcast(offsets), "_part").withColumn("_pos", F.col("_offset") + F.col("_idx"))
     if group:
-        starts = placed.groupBy(*group).agg(F.min("_pos").alias("_start"))
-        placed = placed.join(starts, [*group])
+        # A group's start is its smallest global position. It is found from
+        # one row per (partition, group) and joined back on (partition, group),
+        # so a hot group, already spread over many range partitions, stays
+        # spread over as many join tasks.
+        firsts = placed.groupBy("_part", *group).agg(F.min("_pos").alias("_first"))
+        starts = firsts.groupBy(*group).agg(F.min("_first").alias("_start"))
+        spans = firsts.join(starts, [*group]).select("_part", *group, "_start")
+        placed = placed.join(spans, ["_part", *group])
         position = F.col("_pos") - F.col("_start") + 1
     else:
         position = F.col("_pos") + 1
