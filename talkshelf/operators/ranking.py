@@ -24,6 +24,19 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partitions ``df`` on ``keys`` into ``spark.sql.shuffle.partitions`` parts.
+
+    Adaptive execution merges small shuffle outputs by their size, which is
+    right for most stages but not for a stage whose explode multiplies each
+    row many times: merged into a few tasks, that work runs on a few cores. A
+    shuffle with an explicit partition count is kept as it is, so an
+    aggregation on ``keys`` placed after this reuses its partitioning and the
+    multiplying stage runs on every partition.
+    """
+    return df.repartition(_partitions(df), *keys)
+
+
 def ordered_positions(
     df: DataFrame,
     group: Sequence[str],
