@@ -95,12 +95,16 @@ def late_toggle_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.late_events(_toggles(spark, source_dir), allowed_seconds=3600)
 
 
-def approx_distinct_likers(toggles: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_likers(toggles: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct users with a confirmed toggle, per talk id.
 
     A HyperLogLog++ sketch per talk (merged map-side, so a hot talk costs one
     sketch per partition); talks whose estimate is small are recounted exactly
-    over their distinct pairs, so small counts are exact.
+    over their distinct pairs, so small counts are exact. A relative standard
+    deviation of 2% puts 5% at about three deviations while keeping each
+    talk's sketch buffer at 4096 registers: a task's aggregation holds one
+    buffer per talk it sees, so the buffer size matters more than the last
+    digit of accuracy.
     """
     ok = L.confirmed(toggles).select("videoId", "userId")
     est = ok.groupBy("videoId").agg(F.approx_count_distinct("userId", rsd).alias("users"))

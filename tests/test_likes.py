@@ -77,3 +77,16 @@ def test_distinct_likers_estimate_within_bounds(spark, odd_dir):
         if n < 100:
             assert est[video] == n
         assert abs(est[video] - n) <= 0.15 * n
+
+
+def test_distinct_likers_sketch_bounds_on_large_talks(spark):
+    # Generated log: talks with many distinct users, each user toggling one
+    # to three times, plus a small talk that must be counted exactly.
+    users = {"big": 20000, "mid": 1500, "edge": 250, "small": 60}
+    taps = [(video, f"user{u}") for video, n in users.items() for u in range(n) for _ in range(1 + u % 3)]
+    rows = [(event_id, T0, video, user, True) for event_id, (video, user) in enumerate(taps)]
+    log = spark.createDataFrame(rows, SCHEMA)
+    est = {r["videoId"]: r["users"] for r in approx_distinct_likers(log).collect()}
+    assert est["small"] == 60
+    for video, n in users.items():
+        assert abs(est[video] - n) <= 0.05 * n, (video, est[video], n)
