@@ -9,6 +9,7 @@ the highest total.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,14 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talkshelf.llm.words import WordSums, character_grams, text_batches
 from talkshelf.sources.tables import read_table
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
+LETTER = re.compile(r"[^\W\d_]")
 
 
-def log_rates(counts: np.ndarray, totals: np.ndarray, kinds: int) -> np.ndarray:
-    return np.log((counts + 0.1) / (totals + 0.1 * kinds)).astype(np.float32)
+def log_rates(counts: np.ndarray) -> np.ndarray:
+    """Log frequency of each row in each language, with a little added to every count."""
+    return np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * len(counts)))
 
 
 class LanguageModel:
@@ -32,72 +36,50 @@ class LanguageModel:
     def __init__(self, counts: dict[str, dict[str, int]]) -> None:
         self.languages = sorted({lang for c in counts.values() for lang in c})
         number = {lang: i for i, lang in enumerate(self.languages)}
-        grams: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
-        words = {}
-        for word, by_lang in counts.items():
-            row = np.zeros(len(number))
+        table = np.zeros((len(counts), len(number)))
+        for row, by_lang in zip(table, counts.values()):
             for lang, n in by_lang.items():
                 row[number[lang]] = n
-            words[word] = row
-            for n, gram in self._grams(word):
-                if gram in grams[n]:
-                    grams[n][gram] += row
-                else:
-                    grams[n][gram] = row.copy()
-        self.tables = [self._rates(t) for t in (words, *grams[1:])]
-
-    @staticmethod
-    def _grams(word: str) -> Iterator[tuple[int, str]]:
-        marked = f" {word} "
-        for n in range(1, LONGEST_GRAM + 1):
-            for i in range(len(marked) - n + 1):
-                yield n, marked[i : i + n]
-
-    @staticmethod
-    def _rates(table: dict[str, np.ndarray]) -> tuple[dict[str, int], np.ndarray]:
-        if not table:
-            return {}, np.zeros((0, 0), np.float32)
-        counts = np.array(list(table.values()))
-        return {key: i for i, key in enumerate(table)}, log_rates(counts, counts.sum(axis=0), len(table))
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """One score per language for one lower-case word."""
-        known, rates = self.tables[0]
-        at = known.get(word)
-        if at is not None:
-            return rates[at]
-        marked = f" {word[:100]} "
+        self.words = dict(zip(counts, range(len(counts))))
+        self.rates = log_rates(table)
+        self.grams = {}
         for n in range(LONGEST_GRAM, 0, -1):
-            known, rates = self.tables[n]
-            found = [at for i in range(len(marked) - n + 1) if (at := known.get(marked[i : i + n])) is not None]
-            if found:
-                return rates[found].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
-
-
-class _Scorer(dict):
-    """Remembers the row of each word's scores; forgets all of them between texts when full."""
-
-    def __init__(self, model: LanguageModel, limit: int = 300_000) -> None:
-        self.model, self.limit = model, limit
-        self.rows = np.zeros((1024, len(model.languages)), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        at = self[word] = len(self)
-        if at >= len(self.rows):
-            self.rows = np.concatenate((self.rows, np.zeros_like(self.rows)))
-        self.rows[at] = self.model.word_scores(word)
-        return at
-
-    def judge(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.model.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        if len(self) > self.limit:
-            self.clear()
-        at = [self[w] for w in text.lower().split()]
-        total = self.rows[at].sum(axis=0, dtype=np.float64) / math.sqrt(len(at))
-        best = int(total.argmax())
-        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+            word, gram = character_grams(list(counts), n)
+            known, at = np.unique(gram, return_inverse=True)
+            sums = [np.bincount(at, table[word, i], len(known)) for i in range(len(number))]
+            self.grams[n] = known, log_rates(np.array(sums).T.reshape(len(known), len(number)))
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """A row per lower-case word with a score per language."""
+        out = np.zeros((len(words), len(self.languages)))
+        at = np.array([self.words.get(w, -1) for w in words], np.int64)
+        out[at >= 0] = self.rates[at[at >= 0]]
+        todo = np.flatnonzero(at < 0)
+        for n, (known, rates) in self.grams.items():
+            if not len(todo) or not len(known):
+                break
+            word, gram = character_grams([words[i] for i in todo], n)
+            at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
+            hit = known[at] == gram
+            word, at = word[hit], at[hit]
+            found = np.bincount(word, minlength=len(todo))
+            some = found > 0
+            for i in range(out.shape[1]):
+                out[todo[some], i] = np.bincount(word, rates[at, i], len(todo))[some] / found[some]
+            todo = todo[~some]
+        return out
+
+    def judge(self, texts: list[str | None], sums: WordSums) -> tuple[list[str], np.ndarray]:
+        """The language and score of every text; ``sums`` adds up this model's word scores."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        words = [(t or "").lower().split() for t in texts]
+        total = sums(words) / np.sqrt(np.maximum(1, list(map(len, words))))[:, None]
+        best = total.argmax(axis=1)
+        score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+        letters = np.array([LETTER.search(t or "") is not None for t in texts], bool)
+        names = [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, letters)]
+        return names, np.where(letters, score, 0.0)
 
 
 def fit(labelled: DataFrame, max_documents: int = 6000, max_words: int = 60_000) -> LanguageModel:
@@ -129,10 +111,14 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(shared.value)
+        model = shared.value
+        sums = WordSums(len(model.languages), model.word_scores)
         for batch in batches:
-            judged = [scorer.judge(text.as_py()) for text in batch.column(at)]
-            names, scores = zip(*judged) if judged else ((), ())
+            names, scores = [], []
+            for texts in text_batches(batch.column(at)):
+                found = model.judge(texts, sums)
+                names.extend(found[0])
+                scores.extend(found[1])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 [*batch.schema.names, "lang_pred", "score"])

@@ -4,7 +4,7 @@ A batch of texts is cut where no piece of the vocabulary can reach across, and
 its distinct parts that were not met before are put end to end. A suffix array
 over that string answers, by binary search, where each piece of the vocabulary
 occurs; the occurrences, sorted by position, are the edges of a graph, and one
-pass relaxes them from left to right.
+pass relaxes them from left to right, in all parts side by side.
 
 For byte-pair models the relaxation keeps an edge when the merges of its piece
 and of the piece before it would not have joined across their border. Exactly
@@ -13,21 +13,25 @@ one chain of edges passes that test, and it is what merging pair by pair gives.
 
 from __future__ import annotations
 
+import functools
+import itertools
+import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talkshelf.llm.words import text_batches
 from talkshelf.sources.tables import read_table
 
 SPACE = "▁"
-START = -1
+ROWS = 2000  # in a batch that is encoded at once
 DEPTH = 16  # characters by which suffixes are sorted; no piece is longer
 UNKNOWN = 1 << 20  # plus the character's code point
+START, NONE, PAIR = UNKNOWN - 1, -1, 1 << 22
 
 
 def four_characters(columns) -> np.ndarray:
@@ -128,7 +132,7 @@ class PieceEncoder:
 
     CUT = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 
-    def __init__(self, model: PieceModel, limit: int = 500_000) -> None:
+    def __init__(self, model: PieceModel, limit: int = 600_000) -> None:
         from sentencepiece import SentencePieceProcessor
 
         self.model, self.limit = model, limit
@@ -149,7 +153,7 @@ class PieceEncoder:
         self.low, self.high = (self._piece_keys(model.pieces.values(), fill) for fill in (0, 0xFFFF))
         self.high[-1][self.lengths == DEPTH] += np.uint64(1)
         self.seen: dict[str, tuple[int, ...]] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.pairs, self.keeps = np.full(1, -1, np.int64), np.zeros(1, bool)
 
     def _numbers(self, text: str) -> np.ndarray:
         return self.number[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
@@ -162,7 +166,7 @@ class PieceEncoder:
         return [four_characters(table[:, k : k + 4].T) for k in range(0, DEPTH, 4)]
 
     def _edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, length and piece of every occurrence of every piece, by start."""
+        """Start, length and piece of every occurrence of every piece."""
         codes = self._numbers(text + "\0" * (2 * DEPTH))
         n = len(codes) - 3
         keys = four_characters([codes[k : n + k] for k in range(4)])
@@ -175,57 +179,72 @@ class PieceEncoder:
         start = np.concatenate((at, unknown))
         length = np.concatenate((self.lengths[hits], np.ones(len(unknown), np.int64)))
         piece = np.concatenate((self.ids[hits], [UNKNOWN + ord(text[i]) for i in unknown])).astype(np.int64)
-        by_start = np.argsort(start)
-        return start[by_start], length[by_start], piece[by_start]
-
-    def _borders(self, left: int, right: int) -> bool:
-        pieces = self.model.pieces
-        ok = left == START or left >= UNKNOWN or right >= UNKNOWN or self.model.keeps_border(pieces[left], pieces[right])
-        if len(self.apart) > 1_000_000:
-            self.apart.clear()
-        self.apart[left, right] = ok
-        return ok
+        return start, length, piece
+
+    def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging leaves each ``left`` piece and the ``right`` piece after it apart."""
+        pairs = left * PAIR + right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        missing = self.pairs[at] != pairs
+        if missing.any():
+            new, pieces = np.unique(pairs[missing]), self.model.pieces
+            keeps = [a >= START or b >= START or self.model.keeps_border(pieces[a], pieces[b])
+                     for a, b in zip((new // PAIR).tolist(), (new % PAIR).tolist())]
+            place = np.searchsorted(self.pairs, new)
+            self.pairs, self.keeps = np.insert(self.pairs, place, new), np.insert(self.keeps, place, keeps)
+            at = np.searchsorted(self.pairs, pairs)
+        return self.keeps[at]
 
     def _learn(self, parts: list[str]) -> None:
-        """Encodes parts that were not met before."""
+        """Encodes parts that were not met before, all of them side by side."""
         text = "\0".join(parts) + "\0"
+        size = np.array(list(map(len, parts)), np.int64)
+        first = np.cumsum(size + 1) - size - 1
         start, length, piece = self._edges(text)
-        last, back = [None] * (len(text) + 1), [0] * (len(text) + 1)
-        at = 0
-        for part in parts:
-            last[at] = START
-            at += len(part) + 1
-        known = self.apart.get
-        for i, n, p in zip(start.tolist(), length.tolist(), piece.tolist()):
-            before = last[i]
-            if before is None:
-                continue
-            ok = known((before, p))
-            if ok or (ok is None and self._borders(before, p)):
-                last[i + n], back[i + n] = p, i
-        at = 0
-        for part in parts:
-            end, found = at + len(part), []
-            while end > at:
-                p = last[end]
-                if p >= UNKNOWN:
-                    found += [self.model.bytes[b] for b in reversed(chr(p - UNKNOWN).encode("utf-8", "replace"))]
-                else:
-                    found.append(p)
-                end = back[end]
-            self.seen[part] = tuple(reversed(found))
-            at += len(part) + 1
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
+        offset = start - np.repeat(first, size + 1)[start]
+        order = np.argsort(offset.astype(np.uint16) if size.max() < 1 << 16 else offset, kind="stable")
+        start, length, piece = start[order], length[order], piece[order]
+        steps = np.searchsorted(offset[order], np.arange(size.max() + 1))
+        last, back = np.full(len(text) + 1, NONE), np.zeros(len(text) + 1, np.int64)
+        last[first] = START
+        for low, high in zip(steps[:-1], steps[1:]):
+            at, p = start[low:high], piece[low:high]
+            ok = np.flatnonzero(last[at] != NONE)
+            ok = ok[self._apart(last[at[ok]], p[ok])]
+            end = at[ok] + length[low:high][ok]
+            last[end], back[end] = p[ok], at[ok]
+        part, at, found = np.arange(len(parts)), first + size, []
+        while len(part):
+            found.append((part, last[at]))
+            at = back[at]
+            more = at > first[part]
+            part, at = part[more], at[more]
+        part, piece = (np.concatenate(x[::-1]) for x in zip(*found))
+        order = np.argsort(part, kind="stable")
+        ends, piece = np.searchsorted(part[order], np.arange(len(parts) + 1)), piece[order]
+        ids = piece.astype(np.int32).tobytes()
+        self.seen.update(zip(parts, (ids[4 * a : 4 * b] for a, b in itertools.pairwise(ends.tolist()))))
+        for i in np.unique(part[order][piece > START]).tolist():
+            own = [self._spelled(p - UNKNOWN) if p > START else [p] for p in piece[ends[i] : ends[i + 1]].tolist()]
+            self.seen[parts[i]] = np.array(list(itertools.chain.from_iterable(own)), np.int32).tobytes()
+
+    def _spelled(self, code: int) -> list[int]:
+        """The byte pieces of a character that has no piece."""
+        return [self.model.bytes[b] for b in chr(code).encode("utf-8", "replace")]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The piece ids of every text."""
         if len(self.seen) > self.limit:
             self.seen.clear()
         # A zero character separates parts below; no piece holds one.
-        cut = [[q for p in self.CUT.split(self.normalize(t)) for q in (re.split("(\0)", p) if "\0" in p else (p,)) if q] for t in texts]
-        self.seen.setdefault("\0", (self.model.bytes.get(0, 0),))
-        new = list({part for parts in cut for part in parts}.difference(self.seen))
-        for i in range(0, len(new), 20_000):
-            self._learn(new[i : i + 20_000])
-        return [list(chain.from_iterable(map(self.seen.__getitem__, parts))) for parts in cut]
+        cut = [[q for p in self.CUT.split(t) for q in re.split("(\0)", p) if q] if "\0" in t else self.CUT.split(t)
+               for t in map(self.normalize, texts)]
+        self.seen.setdefault("", b"")
+        self.seen.setdefault("\0", np.array(self._spelled(0), np.int32).tobytes())
+        new = list(set(itertools.chain.from_iterable(cut)).difference(self.seen))
+        for i in range(0, len(new), 50_000):
+            self._learn(new[i : i + 50_000])
+        return [np.frombuffer(b"".join(map(self.seen.__getitem__, parts)), np.int32) for parts in cut]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids, without the space that encoding puts first."""
@@ -233,36 +252,29 @@ class PieceEncoder:
         return text[1:] if text[:1] == " " else text
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(model: PieceModel) -> PieceEncoder:
+    """One encoder for all tasks of a worker, so that later ones know the frequent parts."""
+    return PieceEncoder(model)
+
+
 def load_model(path: str) -> PieceModel:
     with open(path, "rb") as f:
         return PieceModel(f.read())
 
 
-def _batches(column: pa.Array, most: int = 4 << 20) -> Iterator[list]:
-    some, size = [], 0
-    for value in column:
-        some.append(value.as_py())
-        size += len(some[-1] or "")
-        if size > most:
-            yield some
-            some, size = [], 0
-    if some:
-        yield some
-
-
 def _with_column(docs: DataFrame, model: PieceModel, source: str, name: str, kind: str, convert) -> DataFrame:
+    """Adds ``name``, which ``convert`` makes of the column ``source`` in small batches."""
     docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value)
+        encoder = _encoder(shared.value)
         for batch in batches:
-            done = 0
-            for some in _batches(batch.column(at)):
-                part = batch.slice(done, len(some))
-                done += len(some)
-                yield pa.RecordBatch.from_arrays([*part.columns, convert(encoder, some)], [*part.schema.names, name])
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, convert(encoder, part.column(at))], [*part.schema.names, name])
 
     schema = docs.select("*", F.lit(None).cast(kind).alias(name)).schema
     for field in schema.fields:
@@ -275,19 +287,23 @@ def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col:
 
     A column of the input named ``ids_col`` is replaced.
     """
-    def convert(encoder: PieceEncoder, texts: list[str | None]) -> pa.Array:
-        found = encoder.encode([t or "" for t in texts])
+    def convert(encoder: PieceEncoder, column: pa.Array) -> pa.Array:
+        found = [ids for texts in text_batches(column) for ids in encoder.encode([t or "" for t in texts])]
         ends = np.cumsum([0, *map(len, found)])
-        values = np.fromiter(chain.from_iterable(found), np.int32, ends[-1])
-        return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(values))
+        return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.concatenate(found)))
 
     return _with_column(docs, model, text_col, ids_col, "array<int>", convert)
 
 
 def decode(docs: DataFrame, model: PieceModel, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
-    """Adds the text of every list of piece ids; null ids give an empty text."""
-    def convert(encoder: PieceEncoder, lists: list[list[int] | None]) -> pa.Array:
-        return pa.array([encoder.decode(ids or []) for ids in lists], pa.string())
+    """Adds the text of every list of piece ids; null ids give an empty text.
+
+    A column of the input named ``text_col`` is replaced.
+    """
+    def convert(encoder: PieceEncoder, column: pa.Array) -> pa.Array:
+        sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ids, ends = column.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *sizes]).tolist()
+        return pa.array([encoder.decode(ids[a:b].tolist()) for a, b in itertools.pairwise(ends)], pa.string())
 
     return _with_column(docs, model, ids_col, text_col, "string", convert)
 
@@ -297,8 +313,6 @@ def document_pieces_job(spark: SparkSession, source_dir: str, model_path: str |
 
     The model defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    import os
-
     model = load_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     coded = decode(encode(docs, model), model)

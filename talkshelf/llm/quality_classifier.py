@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,28 +21,38 @@ from pyspark.sql import functions as F
 
 from talkshelf.llm.language_id import fold
 from talkshelf.llm.storage import stored
+from talkshelf.llm.words import WordSums, character_grams, text_batches
 from talkshelf.sources.tables import read_table
 
 ROWS = 1 << 17
 SHORTEST_GRAM, LONGEST_GRAM = 3, 4
 
 
-def word_features(word: str) -> list[int]:
-    """Rows of the embedding table for a word and its character n-grams."""
-    marked = f"<{word}>".encode()
-    rows = [zlib.crc32(marked) % ROWS]
+def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the word, ascending, and row of the embedding table of every feature: words and their n-grams."""
+    whole = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words], np.int64)
+    word, row = [np.arange(len(words))], [whole % ROWS]
     for n in range(SHORTEST_GRAM, LONGEST_GRAM + 1):
-        rows += [zlib.crc32(marked[i : i + n], n) % ROWS for i in range(len(marked) - n + 1)]
-    return rows
-
-
-def text_features(text: str | None, seen: dict[str, list[int]]) -> np.ndarray:
-    rows: list[int] = []
-    for word in (text or "").split():
-        if (found := seen.get(word)) is None:
-            found = seen[word] = word_features(word)
-        rows += found
-    return np.array(rows, np.int64)
+        at, gram = character_grams(words, n)
+        word.append(at)
+        row.append((gram % np.uint64(ROWS)).astype(np.int64))
+    word, row = np.concatenate(word), np.concatenate(row)
+    order = np.argsort(word, kind="stable")
+    return word[order], row[order]
+
+
+def feature_shares(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct features of every text and the share each has in it."""
+    words = [(t or "").split() for t in texts]
+    number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+    word, row = word_features(list(number))
+    ends = np.searchsorted(word, np.arange(len(number) + 1))
+    out = []
+    for own in words:
+        parts = [row[ends[i] : ends[i + 1]] for i in map(number.__getitem__, own)]
+        rows, counts = np.unique(np.concatenate(parts) if parts else row[:0], return_counts=True)
+        out.append((rows, (counts / max(1, counts.sum())).astype(np.float32)))
+    return out
 
 
 class QualityModel:
@@ -50,6 +61,17 @@ class QualityModel:
     def __init__(self, weights: np.ndarray, bias: float) -> None:
         self.weights, self.bias = weights, bias
 
+    def word_odds(self, words: list[str]) -> np.ndarray:
+        """For each word, what its features add up to and how many they are."""
+        word, row = word_features(words)
+        return np.stack((np.bincount(word, self.weights[row], len(words)), np.bincount(word, minlength=len(words))), axis=1)
+
+    def score(self, texts: list[str | None], sums: WordSums) -> np.ndarray:
+        """The probability of label 1 for every text; ``sums`` adds up this model's word odds."""
+        total = sums([(t or "").split() for t in texts])
+        odds = self.bias + total[:, 0] / np.maximum(1, total[:, 1])
+        return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+
 
 def train(texts: list[str], labels: list[int], dimensions: int = 8, epochs: int = 6, rate: float = 0.5,
           seed: int = 7) -> QualityModel:
@@ -57,11 +79,7 @@ def train(texts: list[str], labels: list[int], dimensions: int = 8, epochs: int
     rng = np.random.default_rng(seed)
     vectors = ((rng.random((ROWS, dimensions)) - 0.5) / dimensions).astype(np.float32)
     layer, bias = np.zeros((2, dimensions), np.float32), np.zeros(2, np.float32)
-    seen: dict[str, list[int]] = {}
-    bags = []
-    for text in texts:
-        rows, counts = np.unique(text_features(text, seen), return_counts=True)
-        bags.append((rows, (counts / max(1, counts.sum())).astype(np.float32)))
+    bags = feature_shares(texts)
     steps, step = epochs * len(bags), 0
     for _ in range(epochs):
         for i in rng.permutation(len(bags)):
@@ -93,25 +111,6 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: s
     return train([r["text"] for r in rows], [r["_label"] for r in rows])
 
 
-class _Scorer(dict):
-    """Log odds and feature count of each word, kept until there are too many."""
-
-    def __init__(self, model: QualityModel, limit: int = 400_000) -> None:
-        self.model, self.limit = model, limit
-
-    def __missing__(self, word: str) -> complex:
-        if len(self) >= self.limit:
-            self.clear()
-        rows = word_features(word)
-        self[word] = value = complex(self.model.weights[rows].sum(), len(rows))
-        return value
-
-    def score(self, text: str | None) -> float:
-        total = sum(map(self.__getitem__, (text or "").split()), 0j)
-        odds = self.model.bias + total.real / max(1.0, total.imag)
-        return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
-
-
 def score(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """Adds ``score``, the probability of label 1, to every row.
 
@@ -123,9 +122,10 @@ def score(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataF
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(shared.value)
+        model = shared.value
+        sums = WordSums(2, model.word_odds)
         for batch in batches:
-            scores = [scorer.score(text.as_py()) for text in batch.column(at)]
+            scores = list(chain.from_iterable(model.score(texts, sums) for texts in text_batches(batch.column(at))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
 
     schema = docs.select("*", F.lit(0.0).alias("score")).schema

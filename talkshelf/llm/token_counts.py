@@ -7,6 +7,7 @@ once, appends the new counts, and answers from the cache.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
@@ -34,7 +35,7 @@ class _TextCounter:
 
     CUT = re.compile(r"(?<=\S)(?= )")
 
-    def __init__(self, content: bytes, limit: int = 400_000) -> None:
+    def __init__(self, content: bytes, limit: int = 800_000) -> None:
         import json
 
         from tokenizers import Tokenizer
@@ -75,10 +76,16 @@ class _PieceCounter:
         return [len(ids) for ids in self.library.encode(texts, num_threads=1)]
 
 
+@functools.lru_cache(maxsize=1)
+def _counter(content: bytes, model_file: bool) -> _TextCounter | _PieceCounter:
+    """One counter for all tasks of a worker, so that later ones know the frequent pieces."""
+    return _PieceCounter(content) if model_file else _TextCounter(content)
+
+
 def _counting(content: bytes, model_file: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        counter = _PieceCounter(content) if model_file else _TextCounter(content)
+        counter = _counter(content, model_file)
         for batch in batches:
             counts, some, size = [], [], 0
             for text in batch.column(1):

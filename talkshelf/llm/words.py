@@ -1,4 +1,4 @@
-"""Hashes of words and word shingles, computed on Arrow text buffers with numpy.
+"""Words of many texts at once: hashes, shingles, n-grams and sums, computed with numpy.
 
 Words are runs of bytes other than white space (``\\x20``, ``\\x09`` to
 ``\\x0D``), with A-Z read as lower case. A word's hash is a polynomial in its
@@ -9,7 +9,8 @@ whatever the length of a text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -84,3 +85,65 @@ def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
     valid = column.is_valid().to_numpy(zero_copy_only=False)
     for i, ok in enumerate(valid):
         yield data[offsets[i] : offsets[i + 1]] if ok else data[:0]
+
+
+def text_batches(column: pa.Array, most: int = 4 << 20) -> Iterator[list]:
+    """The values of a column in lists of about ``most`` characters or list entries."""
+    some, size = [], 0
+    for value in column:
+        some.append(value.as_py())
+        size += len(some[-1] or "")
+        if size > most:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def character_grams(words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the word and hash of every run of ``size`` characters.
+
+    Words count with a space before and after them; a space alone is no run.
+    """
+    text = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    gap = text == 32
+    n = len(text) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, U)
+    inside = ~gap[:n] if size == 1 else np.ones(n, bool)
+    total = np.full(n, size, U)
+    for i in range(size):
+        total = total * U(_BASE) + text[i : i + n]
+        if 0 < i < size - 1:
+            inside &= ~gap[i : i + n]
+    if size == 2:
+        inside &= ~(gap[:n] & gap[1:])
+    return (np.cumsum(gap)[:n] - 1)[inside], mix(total[inside])
+
+
+class WordSums:
+    """Adds up, text by text, the numbers that ``learn`` gives for each word.
+
+    ``learn`` gets lists of new words and returns a row of ``width`` numbers
+    for each. Rows are remembered; all are forgotten when there are too many.
+    """
+
+    def __init__(self, width: int, learn: Callable[[list[str]], np.ndarray], limit: int = 500_000) -> None:
+        self.learn, self.limit = learn, limit
+        self.known: dict[str, int] = {}
+        self.rows = np.zeros((0, width))
+
+    def __call__(self, texts: list[list[str]]) -> np.ndarray:
+        if len(self.known) > self.limit:
+            self.known, self.rows = {}, self.rows[:0]
+        new = list(set(chain.from_iterable(texts)).difference(self.known))
+        if new:
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.rows = np.concatenate((self.rows, self.learn(new)))
+        sizes = np.array(list(map(len, texts)), np.int64)
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
+        out = np.zeros((len(texts), self.rows.shape[1]))
+        if len(at):
+            full = np.flatnonzero(sizes)
+            out[full] = np.add.reduceat(self.rows[at], (np.cumsum(sizes) - sizes)[full])
+        return out
