@@ -128,11 +128,11 @@ class PieceModel:
 
 
 class PieceEncoder:
-    """Encodes and decodes batches of texts; remembers the parts it has met."""
+    """Encodes and decodes batches of texts; remembers the first ``limit`` parts it meets."""
 
     CUT = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 
-    def __init__(self, model: PieceModel, limit: int = 600_000) -> None:
+    def __init__(self, model: PieceModel, limit: int = 250_000) -> None:
         from sentencepiece import SentencePieceProcessor
 
         self.model, self.limit = model, limit
@@ -234,17 +234,19 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The piece ids of every text."""
-        if len(self.seen) > self.limit:
-            self.seen.clear()
         # A zero character separates parts below; no piece holds one.
         cut = [[q for p in self.CUT.split(t) for q in re.split("(\0)", p) if q] if "\0" in t else self.CUT.split(t)
                for t in map(self.normalize, texts)]
         self.seen.setdefault("", b"")
         self.seen.setdefault("\0", np.array(self._spelled(0), np.int32).tobytes())
         new = list(set(itertools.chain.from_iterable(cut)).difference(self.seen))
-        for i in range(0, len(new), 50_000):
-            self._learn(new[i : i + 50_000])
-        return [np.frombuffer(b"".join(map(self.seen.__getitem__, parts)), np.int32) for parts in cut]
+        for i in range(0, len(new), 20_000):
+            self._learn(new[i : i + 20_000])
+        found = [np.frombuffer(b"".join(map(self.seen.__getitem__, parts)), np.int32) for parts in cut]
+        if len(self.seen) > self.limit:
+            for part in new:
+                del self.seen[part]
+        return found
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids, without the space that encoding puts first."""
@@ -263,9 +265,9 @@ def load_model(path: str) -> PieceModel:
         return PieceModel(f.read())
 
 
-def _with_column(docs: DataFrame, model: PieceModel, source: str, name: str, kind: str, convert) -> DataFrame:
-    """Adds ``name``, which ``convert`` makes of the column ``source`` in small batches."""
-    docs = docs.drop(name)
+def _converted(docs: DataFrame, model: PieceModel, source: str, added: dict[str, tuple]) -> DataFrame:
+    """Adds columns one after the other, each made of the one before it, in one pass over small batches."""
+    docs = docs.drop(*added)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(source)
 
@@ -274,25 +276,38 @@ def _with_column(docs: DataFrame, model: PieceModel, source: str, name: str, kin
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                yield pa.RecordBatch.from_arrays([*part.columns, convert(encoder, part.column(at))], [*part.schema.names, name])
+                columns = [part.column(at)]
+                for convert, _ in added.values():
+                    columns.append(convert(encoder, columns[-1]))
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns[1:]], [*part.schema.names, *added])
 
-    schema = docs.select("*", F.lit(None).cast(kind).alias(name)).schema
+    schema = docs.select("*", *[F.lit(None).cast(kind).alias(name) for name, (_, kind) in added.items()]).schema
     for field in schema.fields:
         field.nullable = True
     return docs.mapInArrow(run, schema)
 
 
-def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
+def _encoded(encoder: PieceEncoder, column: pa.Array) -> pa.Array:
+    found = [ids for texts in text_batches(column) for ids in encoder.encode([t or "" for t in texts])]
+    ends = np.cumsum([0, *map(len, found)])
+    return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.concatenate(found)))
+
+
+def _decoded(encoder: PieceEncoder, column: pa.Array) -> pa.Array:
+    sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    ids, ends = column.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *sizes]).tolist()
+    return pa.array([encoder.decode(ids[a:b].tolist()) for a, b in itertools.pairwise(ends)], pa.string())
+
+
+def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "piece_ids",
+           decoded_col: str | None = None) -> DataFrame:
     """Adds the piece ids of every text, without begin and end marks; a null text has no ids.
 
-    A column of the input named ``ids_col`` is replaced.
+    With ``decoded_col``, the text that the ids decode to is added as well, in
+    the same pass. Columns of the input named like the added ones are replaced.
     """
-    def convert(encoder: PieceEncoder, column: pa.Array) -> pa.Array:
-        found = [ids for texts in text_batches(column) for ids in encoder.encode([t or "" for t in texts])]
-        ends = np.cumsum([0, *map(len, found)])
-        return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.concatenate(found)))
-
-    return _with_column(docs, model, text_col, ids_col, "array<int>", convert)
+    added = {ids_col: (_encoded, "array<int>")}
+    return _converted(docs, model, text_col, added | ({decoded_col: (_decoded, "string")} if decoded_col else {}))
 
 
 def decode(docs: DataFrame, model: PieceModel, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
@@ -300,12 +315,7 @@ def decode(docs: DataFrame, model: PieceModel, ids_col: str = "piece_ids", text_
 
     A column of the input named ``text_col`` is replaced.
     """
-    def convert(encoder: PieceEncoder, column: pa.Array) -> pa.Array:
-        sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        ids, ends = column.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *sizes]).tolist()
-        return pa.array([encoder.decode(ids[a:b].tolist()) for a, b in itertools.pairwise(ends)], pa.string())
-
-    return _with_column(docs, model, ids_col, text_col, "string", convert)
+    return _converted(docs, model, ids_col, {text_col: (_decoded, "string")})
 
 
 def document_pieces_job(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
@@ -315,6 +325,6 @@ def document_pieces_job(spark: SparkSession, source_dir: str, model_path: str |
     """
     model = load_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    coded = decode(encode(docs, model), model)
+    coded = encode(docs, model, decoded_col="decoded")
     same = F.coalesce("text", F.lit("")) == F.col("decoded")
     return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), same.alias("round_trip"), "piece_ids")

@@ -28,14 +28,14 @@ class _TextCounter:
     """Counts tokens with the ``tokenizers`` library.
 
     Byte-level tokenizers never join a space to the visible character before
-    it, so their texts are cut there, and each distinct piece is encoded once
-    and remembered. Texts that hold one of the tokenizer's special strings,
+    it, so their texts are cut there, and each distinct piece is encoded once;
+    the first ``limit`` pieces are remembered. Texts that hold one of the tokenizer's special strings,
     and all texts of other tokenizers, are encoded whole.
     """
 
     CUT = re.compile(r"(?<=\S)(?= )")
 
-    def __init__(self, content: bytes, limit: int = 800_000) -> None:
+    def __init__(self, content: bytes, limit: int = 300_000) -> None:
         import json
 
         from tokenizers import Tokenizer
@@ -55,13 +55,15 @@ class _TextCounter:
         return [len(e) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def count(self, texts: list[str]) -> list[int]:
-        if len(self.seen) > self.limit:
-            self.seen.clear()
         pieces = [self.CUT.split(t) if self.cuts and not any(s in t for s in self.special) else None for t in texts]
         new = list({p for found in pieces if found for p in found}.difference(self.seen))
         self.seen.update(zip(new, self._encode(new)))
         get = self.seen.__getitem__
-        return [sum(map(get, found)) if found is not None else self._encode([t])[0] for t, found in zip(texts, pieces)]
+        counts = [sum(map(get, found)) if found is not None else self._encode([t])[0] for t, found in zip(texts, pieces)]
+        if len(self.seen) > self.limit:
+            for piece in new:
+                del self.seen[piece]
+        return counts
 
 
 class _PieceCounter:

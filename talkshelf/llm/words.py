@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 U = np.uint64
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -87,7 +87,7 @@ def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
         yield data[offsets[i] : offsets[i + 1]] if ok else data[:0]
 
 
-def text_batches(column: pa.Array, most: int = 4 << 20) -> Iterator[list]:
+def text_batches(column: pa.Array, most: int = 1 << 20) -> Iterator[list]:
     """The values of a column in lists of about ``most`` characters or list entries."""
     some, size = [], 0
     for value in column:
@@ -125,17 +125,16 @@ class WordSums:
     """Adds up, text by text, the numbers that ``learn`` gives for each word.
 
     ``learn`` gets lists of new words and returns a row of ``width`` numbers
-    for each. Rows are remembered; all are forgotten when there are too many.
+    for each. The first ``limit`` words, among them the frequent ones, are remembered.
     """
 
-    def __init__(self, width: int, learn: Callable[[list[str]], np.ndarray], limit: int = 500_000) -> None:
+    def __init__(self, width: int, learn: Callable[[list[str]], np.ndarray], limit: int = 250_000) -> None:
         self.learn, self.limit = learn, limit
         self.known: dict[str, int] = {}
         self.rows = np.zeros((0, width))
 
     def __call__(self, texts: list[list[str]]) -> np.ndarray:
-        if len(self.known) > self.limit:
-            self.known, self.rows = {}, self.rows[:0]
+        before = len(self.known)
         new = list(set(chain.from_iterable(texts)).difference(self.known))
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
@@ -146,4 +145,8 @@ class WordSums:
         if len(at):
             full = np.flatnonzero(sizes)
             out[full] = np.add.reduceat(self.rows[at], (np.cumsum(sizes) - sizes)[full])
+        if len(self.known) > self.limit:
+            self.rows = self.rows[:before]
+            for word in new:
+                del self.known[word]
         return out

@@ -95,6 +95,8 @@ def test_piece_codec(odd_docs, no_docs):
     for r in coded:
         assert r["piece_ids"] == library.encode(r["text"] or "")
         assert r["decoded"] == (r["text"] or "")
+    both = piece_codec.encode(odd_docs, model, decoded_col="lang").select("lang", "text").collect()
+    assert all(r["lang"] == (r["text"] or "") for r in both)
     assert piece_codec.encode(no_docs, model).count() == 0
 
 
