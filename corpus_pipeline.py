@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The piece ids of every document, checked by decoding them."""
     model = piece_codec.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coded = piece_codec.decode(piece_codec.encode(docs, model), model)
+    coded = piece_codec.encode(docs, model, decoded_col="decoded")
     same = F.coalesce("text", F.lit("")) == F.col("decoded")
     return coded.select("doc_id", "lang", "source", F.size("piece_ids").alias("n_pieces"), same.alias("round_trip"), "piece_ids")
 
