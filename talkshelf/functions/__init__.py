@@ -7,7 +7,7 @@ from talkshelf.functions.durations import (
     parse_seconds,
 )
 from talkshelf.functions.text import normal_tag, publish_month, speaker_names
-from talkshelf.functions.responses import decode_responses, response_outcome
+from talkshelf.functions.responses import decode_cards, decode_responses, response_outcome
 
 __all__ = [
     "DURATION_PATTERN",
@@ -17,6 +17,7 @@ __all__ = [
     "normal_tag",
     "publish_month",
     "speaker_names",
+    "decode_cards",
     "decode_responses",
     "response_outcome",
 ]

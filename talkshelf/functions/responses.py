@@ -2,9 +2,8 @@
 
 A successful answer is a JSON list of talk objects, or an object whose
 ``suggestions`` key holds that list. Anything else is labelled instead of
-failing the job, so one malformed body never stops a run. The shape is tested
-before any ``from_json`` call, because reading an object with an array schema
-would turn it into a one-element list and invent a talk.
+failing the job, so one malformed body never stops a run. Types are those of the
+parsed value, never guessed from its text.
 """
 
 from __future__ import annotations
@@ -17,50 +16,63 @@ OUTCOMES = ("http_error", "bad_format", "empty", "ok")
 
 # Fields a returned talk object may carry.
 TALK_FIELDS = ("_id", "title", "description", "speakers", "url")
+# Their names on the client's cards.
+CARD_FIELDS = ("id", "title", "details", "mainSpeaker", "url")
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _is_list(text: Column) -> Column:
-    return F.startswith(F.ltrim(text), F.lit("[")) & F.json_array_length(text).isNotNull()
+def _parsed(body: Column) -> Column:
+    """The body as a variant, or null unless all of it is one JSON value.
 
-
-def _is_object(text: Column) -> Column:
-    return F.startswith(F.ltrim(text), F.lit("{")) & F.json_object_keys(text).isNotNull()
+    Parsing stops after the first value, so the body is put into a list before
+    a mark that only a whole value leaves in its place.
+    """
+    mark = F.xxhash64(body).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
-def talk_list_text(body: Column | str) -> Column:
-    """The JSON text of the returned talk list, or null when there is none.
+def talk_list(body: Column | str, list_only: bool = False) -> Column:
+    """The returned talk elements as variants, or null when the body has no such list.
 
-    A list body is its own list; an object body contributes its
-    ``suggestions`` value when that value is a list.
+    A list body is its own list; unless ``list_only``, an object with the key
+    ``suggestions`` gives that value's elements, none if it is not a list.
     """
-    b = _col(body)
-    suggestions = F.get_json_object(b, "$.suggestions")
-    has_key = F.array_contains(F.json_object_keys(b), F.lit("suggestions"))
-    return (
-        F.when(_is_list(b), b)
-        .when(_is_object(b) & has_key & _is_list(suggestions), suggestions)
-    )
+    value = _parsed(_col(body))
+    listed = F.try_variant_get(value, "$", "array<variant>")
+    if list_only:
+        return listed
+    keys = F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
+    suggested = F.coalesce(F.try_variant_get(value, "$.suggestions", "array<variant>"), F.array().cast("array<variant>"))
+    return F.coalesce(listed, F.when(F.array_contains(keys, "suggestions"), suggested))
 
 
-def response_outcome(status: Column | str, body: Column | str) -> Column:
+def response_outcome(status: Column | str, body: Column | str, list_only: bool = False) -> Column:
     """``http_error``, ``bad_format``, ``empty`` or ``ok`` for one response."""
-    s, b = _col(status), _col(body)
-    has_key = F.array_contains(F.json_object_keys(b), F.lit("suggestions"))
-    listed = talk_list_text(b)
-    return (
-        F.when(s != F.lit(200), F.lit("http_error"))
-        .when(_is_list(b) | (_is_object(b) & has_key),
-              F.when(F.coalesce(F.json_array_length(listed), F.lit(0)) > 0, F.lit("ok"))
-              .otherwise(F.lit("empty")))
-        .otherwise(F.lit("bad_format"))
-    )
-
-
-def decode_responses(responses: DataFrame, status: str = "status", body: str = "body") -> DataFrame:
+    return _outcome(_col(status), talk_list(body, list_only))
+
+
+def _outcome(status: Column, listed: Column) -> Column:
+    return (F.when(status != F.lit(200), F.lit("http_error")).when(listed.isNull(), F.lit("bad_format"))
+            .when(F.size(listed) > 0, F.lit("ok")).otherwise(F.lit("empty")))
+
+
+def _elements(responses: DataFrame, status: str, body: str, list_only: bool) -> DataFrame:
+    """Every input column but the body, then ``outcome``, ``pos`` and ``_element``."""
+    keep = [c for c in responses.columns if c != body]
+    listed = responses.select(*keep, talk_list(body, list_only).alias("_listed"))
+    labelled = listed.withColumn("outcome", _outcome(F.col(status), F.col("_listed")))
+    return labelled.select(*keep, "outcome", F.posexplode_outer(F.when(F.col("outcome") == "ok", F.col("_listed"))).alias("pos", "_element"))
+
+
+def _field(name: str, kind: str = "string") -> Column:
+    return F.try_variant_get("_element", f"$.{name}", kind)
+
+
+def decode_responses(responses: DataFrame, status: str = "status", body: str = "body", list_only: bool = False) -> DataFrame:
     """One row per returned talk, labelled with the response's outcome.
 
     Output columns: every input column except the body, then ``outcome``,
@@ -68,25 +80,25 @@ def decode_responses(responses: DataFrame, status: str = "status", body: str = "
     ``description``, ``speakers``, ``url`` (text, null when absent or when the
     element is not an object) and ``likes`` (a string list, null when absent).
     Responses other than ``ok`` give one row with null position and fields.
+    ``list_only`` refuses lists inside a ``suggestions`` object.
+    """
+    keep = [c for c in responses.columns if c != body]
+    return _elements(responses, status, body, list_only).select(
+        *keep, "outcome", "pos", *[_field(name).alias(name) for name in TALK_FIELDS], _field("likes", "array<string>").alias("likes"))
+
+
+def decode_cards(responses: DataFrame, status: str = "status", body: str = "body") -> DataFrame:
+    """Answers of the tag search, which may only be lists, as the client's talk cards.
+
+    As :func:`decode_responses`, with the card's field names and with an empty
+    text or list for whatever a returned talk lacks.
     """
     keep = [c for c in responses.columns if c != body]
-    labelled = responses.select(
-        *keep,
-        response_outcome(status, body).alias("outcome"),
-        F.from_json(talk_list_text(body), "array<string>").alias("_elements"),
-    )
-    elements = F.when(F.col("outcome") == F.lit("ok"), F.col("_elements"))
-    exploded = labelled.select(
-        *keep, "outcome", F.posexplode_outer(elements).alias("pos", "_element")
-    )
-    element = F.col("_element")
-    is_object = F.startswith(F.ltrim(element), F.lit("{"))
-    fields = [
-        F.when(is_object, F.get_json_object(element, f"$.{name}")).alias(name)
-        for name in TALK_FIELDS
-    ]
-    likes = F.when(
-        is_object,
-        F.from_json(F.get_json_object(element, "$.likes"), "array<string>"),
-    ).alias("likes")
-    return exploded.select(*keep, "outcome", F.col("pos").cast("int").alias("pos"), *fields, likes)
+    cards = _elements(responses, status, body, True)
+    returned = F.col("pos").isNotNull()
+    texts = [F.when(returned, F.coalesce(_field(name), F.lit(""))).alias(card) for name, card in zip(TALK_FIELDS, CARD_FIELDS)]
+    none = F.array().cast("array<string>")
+    phrases = F.transform(_field("comprehend_analysis.KeyPhrases", "array<string>"), lambda p: F.coalesce(p, F.lit("null")))
+    return cards.select(*keep, "outcome", "pos", *texts,
+                        F.when(returned, F.coalesce(_field("likes", "array<string>"), none)).alias("likes"),
+                        F.when(returned, F.coalesce(phrases, none)).alias("keyPhrases"))

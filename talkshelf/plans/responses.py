@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkshelf.functions.responses import decode_responses, response_outcome
+from talkshelf.functions.responses import decode_cards, decode_responses, response_outcome
 from talkshelf.operators.lookup import watch_next
 from talkshelf.plans.catalog import build_catalog
 from talkshelf.plans.lookups import WATCH_NEXT_SQL
@@ -17,6 +17,11 @@ def decode_api_responses_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return decode_responses(read_table(spark, source_dir, "api_responses"))
 
 
+def decode_tag_search_responses_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored answers read as answers of the tag search, one row per talk card."""
+    return decode_cards(read_table(spark, source_dir, "api_responses"))
+
+
 def outcome_summary(responses: DataFrame) -> DataFrame:
     """Per outcome: responses, returned talks with an id, distinct requests."""
     labelled = responses.select("request_id", response_outcome("status", "body").alias("outcome"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from talkshelf.functions import (
+    decode_cards,
     decode_responses,
     duration_category,
     format_duration,
@@ -65,6 +67,11 @@ RESPONSES = [
     (10, 200, '[{"_id":"1"', "bad_format", 1),
     (11, 500, '[{"_id":"1"}]', "http_error", 1),
     (12, 200, '[{"_id": 7}, "x"]', "ok", 2),
+    (13, 200, '\n\t[{"_id":"1"}]', "ok", 1),
+    (14, 200, '[{"_id":"1"}] trailing', "bad_format", 1),
+    (15, 200, '{"suggestions":[{"_id":"1"}]} junk', "bad_format", 1),
+    (16, 200, '{"suggestions":"[{\\"_id\\":\\"9\\"}]"}', "empty", 1),
+    (17, 200, '[{"_id":"1"}]] junk', "bad_format", 1),
 ]
 
 
@@ -80,10 +87,19 @@ def test_decode_responses(spark, rid, status, body, outcome, rows):
 
 def test_decoded_fields(spark):
     df = spark.createDataFrame(
-        [(1, 200, '[{"_id":"1","likes":["u1","u2"]},{"_id": 7, "title": "caf\\u00e9"}, "x"]')],
+        [(1, 200, '[{"_id":"1","likes":["u1","u2"]},{"_id": 7, "title": "caf\\u00e9"}, "{\\"_id\\":\\"8\\"}"]')],
         "request_id long, status int, body string",
     )
     got = {r["pos"]: r for r in decode_responses(df).collect()}
     assert got[0]["_id"] == "1" and got[0]["likes"] == ["u1", "u2"]
     assert got[1]["_id"] == "7" and got[1]["title"] == "café" and got[1]["likes"] is None
     assert got[2]["_id"] is None
+
+
+def test_decoded_cards(spark):
+    bodies = ['[{"_id":"1","likes":["u1"],"comprehend_analysis":{"KeyPhrases":["a",null,"a"]}}, null]', '{"suggestions":[{"_id":"1"}]}', " [] "]
+    df = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string").withColumn("status", F.lit(200))
+    got = [tuple(r)[2:] for r in decode_cards(df).orderBy("request_id", "pos").collect()]
+    assert got == [
+        ("ok", 0, "1", "", "", "", "", ["u1"], ["a", "null", "a"]), ("ok", 1, "", "", "", "", "", [], []),
+        ("bad_format", *[None] * 8), ("empty", *[None] * 8)]
