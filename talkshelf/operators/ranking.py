@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from talkshelf.sources.storage import cut_lineage
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -50,7 +52,9 @@ def ordered_positions(
     """
     keys = [*group, *order]
     n = _partitions(df)
-    ranged = (
+    # Range bounds are sampled anew whenever the shuffle runs, so its result is
+    # stored once; partition sizes and rows then come from the same split.
+    ranged = cut_lineage(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())

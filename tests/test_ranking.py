@@ -37,3 +37,15 @@ def test_top_per_group_and_top_k(spark):
     assert [r["id"] for r in top.collect()] == ["02999", "02998"]
     first = top_k(df, [F.col("id").asc()], 3).orderBy("rank").collect()
     assert [r["id"] for r in first] == ["0", "00000", "00001"]
+
+
+def test_positions_do_not_depend_on_a_reused_shuffle(spark):
+    """Enough rows for sampled range bounds, and a column outside the sort keys."""
+    df = spark.range(300_000).select(F.xxhash64("id").alias("k"), F.col("id").alias("other"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = ordered_positions(df, [], ["k"], name="pos")
+        assert got.select("pos").distinct().count() == 300_000
+        assert tuple(got.agg(F.min("pos"), F.max("pos")).first()) == (1, 300_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
