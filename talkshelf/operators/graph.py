@@ -107,6 +107,8 @@ def pagerank(
         stats = y.agg(F.sum(F.abs(F.col("y") - F.col("_prev"))).alias("delta"), F.sum("y").alias("total")).first()
         if stats["delta"] < tol * stats["total"]:
             break
+    else:
+        raise RuntimeError(f"scores did not settle in {max_rounds} rounds")
     weighted.unpersist()
     total = y.agg(F.sum("y")).first()[0]
     return y.select(F.col("node").alias("_id"), (F.col("y") / F.lit(total)).alias("score"))
@@ -156,6 +158,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         e = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     centre = e.groupBy("u").agg(F.min("v").alias("_m")).select(
         F.col("u").alias("node"), F.least("u", "_m").alias("component")
     )

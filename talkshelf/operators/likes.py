@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talkshelf.sources.storage import cut_lineage
+
 PAIR = ["videoId", "userId"]
 
 
@@ -156,7 +158,8 @@ def late_events(toggles: DataFrame, allowed_seconds: int = 3600) -> DataFrame:
     earlier partitions come from a table with one row per partition.
     """
     n = int(toggles.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (
+    # Stored once: range bounds are sampled anew whenever the shuffle runs.
+    ranged = cut_lineage(
         toggles.select("event_id", "ts")
         .repartitionByRange(n, "event_id")
         .withColumn("_part", F.spark_partition_id())
@@ -173,3 +176,19 @@ def late_events(toggles: DataFrame, allowed_seconds: int = 3600) -> DataFrame:
     return joined.where(lag > F.lit(allowed_seconds * 1_000_000)).select(
         "event_id", "ts", F.floor(lag / F.lit(1_000_000)).cast("long").alias("lag_seconds")
     )
+
+
+def liking_periods(toggles: DataFrame) -> DataFrame:
+    """The periods during which each user liked each talk, numbered from 1 per pair.
+
+    Confirmed toggles of a pair, each delivery id once, alternately start and
+    end a period in the order of ``ts`` and ``event_id``; ``liked_until`` is
+    null while the last one lasts.
+    """
+    pair = Window.partitionBy(*PAIR).orderBy("ts", "event_id")
+    events = confirmed(toggles).select(*PAIR, "ts", "event_id", F.lag("event_id").over(pair).alias("_before"))
+    events = events.where(~F.col("event_id").eqNullSafe(F.col("_before")))
+    numbered = events.select(*PAIR, F.row_number().over(pair).alias("_n"), F.col("ts").alias("liked_from"),
+                             F.lead("ts").over(pair).alias("liked_until"))
+    return numbered.where(F.col("_n") % 2 == 1).select(
+        *PAIR, ((F.col("_n") + 1) / 2).cast("int").alias("period"), "liked_from", "liked_until")

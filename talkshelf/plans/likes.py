@@ -16,11 +16,6 @@ from talkshelf.operators.links import talk_keys
 from talkshelf.operators.ranking import top_k, top_per_group
 from talkshelf.sources.tables import read_table
 
-# A distinct count estimated below this is recounted exactly; the estimator's
-# error at this size is far below the gap to 100, so every true count under
-# 100 is exact.
-EXACT_BELOW = 200
-
 
 def _toggles(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "like_toggles")
@@ -95,27 +90,17 @@ def late_toggle_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.late_events(_toggles(spark, source_dir), allowed_seconds=3600)
 
 
-def approx_distinct_likers(toggles: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_likers(toggles: DataFrame, log_entries: int = 12) -> DataFrame:
     """Estimated distinct users with a confirmed toggle, per talk id.
 
-    A HyperLogLog++ sketch per talk (merged map-side, so a hot talk costs one
-    sketch per partition); talks whose estimate is small are recounted exactly
-    over their distinct pairs, so small counts are exact. A relative standard
-    deviation of 2% puts 5% at about three deviations while keeping each
-    talk's sketch buffer at 4096 registers: a task's aggregation holds one
-    buffer per talk it sees, so the buffer size matters more than the last
-    digit of accuracy.
+    A theta sketch per talk holds the users themselves while they are fewer
+    than ``2 ** log_entries``, so such counts are exact, and a sample of that
+    size beyond, which puts 5% at about three standard deviations. Sketches
+    are merged map-side, so a hot talk costs one sketch per partition.
     """
-    ok = L.confirmed(toggles).select("videoId", "userId")
-    est = ok.groupBy("videoId").agg(F.approx_count_distinct("userId", rsd).alias("users"))
-    small = est.where(F.col("users") < EXACT_BELOW).select("videoId")
-    exact = (
-        ok.join(small, "videoId", "left_semi")
-        .distinct()
-        .groupBy("videoId")
-        .agg(F.count(F.lit(1)).alias("users"))
-    )
-    return est.where(F.col("users") >= EXACT_BELOW).unionByName(exact)
+    # Sketches leave out empty texts, and "" is a user id.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("u"), "userId"), log_entries)
+    return L.confirmed(toggles).groupBy("videoId").agg(F.theta_sketch_estimate(sketch).cast("long").alias("users"))
 
 
 def approx_distinct_likers_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,3 +201,16 @@ s AS (SELECT t.tag, t.id AS _id, c.likers,
       FROM t JOIN c ON t.id = c.videoId)
 SELECT tag, CAST(rank AS INTEGER) AS rank, _id, likers FROM s WHERE rank <= 3
 """
+
+
+def like_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods during which each user liked each talk."""
+    return L.liking_periods(_toggles(spark, source_dir))
+
+
+LIKE_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT videoId, userId, ts, event_id FROM like_toggles WHERE ok),
+n AS (SELECT *, row_number() OVER w AS k, lead(ts) OVER w AS liked_until FROM e
+      WINDOW w AS (PARTITION BY videoId, userId ORDER BY ts, event_id))
+SELECT videoId, userId, CAST((k + 1) // 2 AS INTEGER) AS period, ts AS liked_from, liked_until FROM n WHERE k % 2 = 1
+"""

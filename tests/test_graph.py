@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from compare import duck_for
+from talkshelf.operators.graph import connected_components, pagerank
 from talkshelf.plans import graph
 
 
@@ -57,3 +59,12 @@ def test_components_match_union_find(spark, odd_dir):
     want = {v: (min(g), len(g)) for g in groups.values() for v in g}
     got = {r["_id"]: (r["component"], r["size"]) for r in graph.watch_next_components_job(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_unfinished_rounds_are_an_error(spark):
+    chain = spark.createDataFrame([(str(i), str(i + 1)) for i in range(30)], "src string, dst string")
+    nodes = spark.createDataFrame([(str(i),) for i in range(31)], "node string")
+    with pytest.raises(RuntimeError):
+        connected_components(nodes, chain, max_rounds=1)
+    with pytest.raises(RuntimeError):
+        pagerank(nodes, chain, max_rounds=1)
