@@ -205,6 +205,8 @@ def _compared_in_blocks(families: DataFrame, sets: DataFrame, percent: int) -> D
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                          (F.col("own") > F.col("other")).cast("int").alias("side"), "id", "shingles")
+    # Rows arrive dealt by family, which would satisfy the grouping and leave all its blocks in one task.
+    dealt = dealt.repartition("family", "i", "j")
     return dealt.groupBy("family", "i", "j").applyInArrow(_block_links(percent), "a long, b long")
 
 
