@@ -4,6 +4,7 @@
     python -m talkshelf topic   ... --required music performance
     python -m talkshelf topics  ... --topic music,performance --topic science
     python -m talkshelf publish --source-dir DIR --target OUT
+    python -m talkshelf topic   ... --one-per-id --format CONNECTOR --option NAME VALUE --option NAME VALUE
     python -m talkshelf validate --source-dir DIR --clean OUT1 --quarantine OUT2 --what talks|toggles
 
 Source paths ending in ``.csv`` (or folders of CSV files, with ``--csv``) are
@@ -35,12 +36,18 @@ def _extracts(spark: SparkSession, args: argparse.Namespace) -> Extracts:
     return Extracts(*(spark.read.parquet(p) for p in paths))
 
 
-def _extract_args(p: argparse.ArgumentParser) -> None:
-    for name in ("talks", "details", "tags", "related"):
-        p.add_argument(f"--{name}", required=True)
+def _target_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--target", required=True)
     p.add_argument("--format", default="parquet")
     p.add_argument("--mode", default="overwrite")
+    p.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"),
+                   help="an option of the data source, passed on unchanged; may be repeated")
+
+
+def _extract_args(p: argparse.ArgumentParser) -> None:
+    for name in ("talks", "details", "tags", "related"):
+        p.add_argument(f"--{name}", required=True)
+    _target_args(p)
     p.add_argument("--csv", action="store_true", help="read the extracts as CSV")
     p.add_argument("--multiline", action="store_true", help="quoted CSV values may span lines")
 
@@ -48,17 +55,18 @@ def _extract_args(p: argparse.ArgumentParser) -> None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="talkshelf")
     sub = parser.add_subparsers(dest="command", required=True)
-    _extract_args(sub.add_parser("catalog"))
+    catalog = sub.add_parser("catalog")
     topic = sub.add_parser("topic")
-    _extract_args(topic)
+    for p in (catalog, topic):
+        _extract_args(p)
+        p.add_argument("--one-per-id", action="store_true", help="write one document per _id")
     topic.add_argument("--required", nargs="+", default=["music", "performance"])
     topics = sub.add_parser("topics")
     _extract_args(topics)
     topics.add_argument("--topic", action="append", required=True, help="comma-separated tags")
     publish = sub.add_parser("publish")
     publish.add_argument("--source-dir", required=True)
-    publish.add_argument("--target", required=True)
-    publish.add_argument("--format", default="parquet")
+    _target_args(publish)
     validate = sub.add_parser("validate")
     validate.add_argument("--source-dir", required=True)
     validate.add_argument("--what", choices=["talks", "toggles"], required=True)
@@ -70,13 +78,14 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"talkshelf-{args.command}").getOrCreate()
     if args.command in ("catalog", "topic"):
         required = args.required if args.command == "topic" else None
-        audit = run_catalog(_extracts(spark, args), args.target, args.format, args.mode, required=required)
+        audit = run_catalog(_extracts(spark, args), args.target, args.format, args.mode, required,
+                            dict(args.option), args.one_per_id)
         log.info("talk rows: %s", json.dumps(audit))
     elif args.command == "topics":
         wanted = [tuple(t.split(",")) for t in args.topic]
-        run_topic_catalogs(_extracts(spark, args), args.target, wanted, args.format, args.mode)
+        run_topic_catalogs(_extracts(spark, args), args.target, wanted, args.format, args.mode, dict(args.option))
     elif args.command == "publish":
-        publish_to(spark, args.source_dir, args.target, args.format)
+        publish_to(spark, args.source_dir, args.target, args.format, args.mode, dict(args.option))
     else:
         talks = read_table(spark, args.source_dir, "talks")
         if args.what == "talks":

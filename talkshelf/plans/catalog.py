@@ -18,7 +18,7 @@ driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from talkshelf.operators.links import (
     talk_keys,
     valid_edges,
 )
+from talkshelf.operators.lookup import one_row_per_id
 from talkshelf.operators.shape import (
     DETAIL_FIELDS,
     attach_details,
@@ -37,7 +38,8 @@ from talkshelf.operators.shape import (
     audit_keys,
     collect_tags,
 )
-from talkshelf.sources.documents import write_documents
+from talkshelf.sources.documents import read_documents, write_documents
+from talkshelf.sources.storage import work_dir
 from talkshelf.sources.tables import Extracts, read_extracts
 
 DEFAULT_TOPIC = ("music", "performance")
@@ -208,18 +210,24 @@ def run_catalog(
     format: str = "parquet",
     mode: str = "overwrite",
     required: Iterable[str] | None = None,
-    **options: str,
+    options: Mapping[str, str] | None = None,
+    one_per_id: bool = False,
 ) -> dict[str, int]:
     """Builds the catalog (or a topic cut when ``required`` is given) and writes it.
 
-    Returns the talk audit. The documents are written by one action.
+    Returns the talk audit. The documents are written by one action. With
+    ``one_per_id``, as a collection of a document database needs it, of the
+    rows that share an ``_id`` one is written whole and rows without one are not.
+    ``options`` are the connector's own, such as its connection settings.
     """
     audit = catalog_audit(extracts.talks)
     if required is None:
         docs = build_catalog(extracts.talks, extracts.details, extracts.tags, extracts.related)
     else:
         docs = build_topic_catalog(extracts.talks, extracts.details, extracts.tags, extracts.related, required)
-    write_documents(docs, target, format=format, mode=mode, **options)
+    if one_per_id:
+        docs = one_row_per_id(docs, [c for c in docs.columns if c != "_id"])
+    write_documents(docs, target, format=format, mode=mode, options=options)
     return audit
 
 
@@ -229,10 +237,11 @@ def run_topic_catalogs(
     topics: Sequence[Iterable[str]] = DEFAULT_TOPICS,
     format: str = "parquet",
     mode: str = "overwrite",
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Writes several topic catalogs, each into its own ``topic=`` partition."""
     docs = topic_catalogs(extracts.talks, extracts.details, extracts.tags, extracts.related, topics)
-    write_documents(docs, target, format=format, mode=mode, partition_by=["topic"])
+    write_documents(docs, target, format=format, mode=mode, partition_by=["topic"], options=options)
 
 
 # Queries over the source tables of a folder.
@@ -249,6 +258,13 @@ def build_topic_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_topic_catalog(e.talks, e.details, e.tags, e.related, DEFAULT_TOPIC)
 
 
+def load_topic_collection_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The topic catalog loaded as a collection, one document per ``_id``, and read back."""
+    target = work_dir(spark, "collection")
+    run_catalog(read_extracts(spark, source_dir), target, required=DEFAULT_TOPIC, one_per_id=True)
+    return read_documents(spark, target, schema=CATALOG_SCHEMA)
+
+
 def topic_catalogs_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The default topic catalogs of ``source_dir`` in one result."""
     e = read_extracts(spark, source_dir)

@@ -2,21 +2,26 @@
 
 ``publish_talk_documents`` is what the client reads: catalog rows with the
 current likes and the text analysis attached. The lookup jobs answer whole
-tables of paged requests in one plan; the card jobs reshape their answers to
-the fields the client shows, with its defaults for missing values.
+tables of paged requests: pages are made from the tag or link rows alone, and
+details, likes and analysis are read only for talks on a page. The card jobs
+reshape the answers to the client's fields, with its defaults for missing values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.operators import likes as L
 from talkshelf.operators import lookup as Q
+from talkshelf.operators.links import talk_keys, valid_edges
+from talkshelf.operators.shape import attach_details, attach_tags, collect_tags
 from talkshelf.plans.catalog import CATALOG_SQL, build_catalog
 from talkshelf.plans.likes import LIKED_PAIRS_SQL
 from talkshelf.sources.documents import write_documents
-from talkshelf.sources.tables import read_extracts, read_table
+from talkshelf.sources.tables import Extracts, read_extracts, read_table
 
 SEARCH_FIELDS = ["title", "speakers", "url", "description", "tags"]
 NEXT_FIELDS = ["title", "speakers", "url", "description"]
@@ -49,23 +54,48 @@ def publish_talk_documents_job(spark: SparkSession, source_dir: str) -> DataFram
     return _published(spark, source_dir)
 
 
-def publish_to(spark: SparkSession, source_dir: str, target: str, format: str = "parquet", mode: str = "overwrite") -> None:
+def publish_to(spark: SparkSession, source_dir: str, target: str, format: str = "parquet", mode: str = "overwrite",
+               options: Mapping[str, str] | None = None) -> None:
     """Writes the published documents to a serving target."""
-    write_documents(_published(spark, source_dir), target, format=format, mode=mode)
+    write_documents(_published(spark, source_dir), target, format=format, mode=mode, options=options)
+
+
+def _tag_pages(e: Extracts, requests: DataFrame) -> DataFrame:
+    """The talks on each tag request's page."""
+    keys = talk_keys(e.talks)
+    pairs = e.tags.join(keys, e.tags["id"] == keys["_key"], "left_semi")
+    return Q.answered_pages(requests, "tag", pairs.select(F.col("tag").alias("_group"), F.col("id").alias("_id")).distinct())
+
+
+def _next_pages(e: Extracts, requests: DataFrame) -> DataFrame:
+    """The linked talks on each watch-next request's page."""
+    edges, keys = valid_edges(e.related, e.talks), talk_keys(e.talks)
+    links = edges.join(keys, edges["id"] == keys["_key"], "left_semi")
+    return Q.answered_pages(requests, "idx", links.select(F.col("id").alias("_group"), F.col("related_id").alias("_id")).distinct())
+
+
+def _page_documents(e: Extracts, hits: DataFrame) -> DataFrame:
+    """Catalog rows, without links, of the talks on the answered pages."""
+    docs = attach_details(Q.on_pages(e.talks, "id", hits), Q.on_pages(e.details, "id", hits))
+    return attach_tags(docs, collect_tags(Q.on_pages(e.tags, "id", hits))).withColumnRenamed("id", "_id")
 
 
 def search_by_tag_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every tag request answered against the catalog, one page each."""
     requests = read_table(spark, source_dir, "tag_requests").select("request_id", "tag", "page", "doc_per_page")
-    hits = Q.search_by_tag(_catalog(spark, source_dir), requests, SEARCH_FIELDS)
-    return hits.select("request_id", "rank", "_id", *SEARCH_FIELDS)
+    e = read_extracts(spark, source_dir)
+    hits = _tag_pages(e, requests)
+    found = hits.join(Q.one_row_per_id(_page_documents(e, hits), SEARCH_FIELDS), "_id")
+    return found.select("request_id", "rank", "_id", *SEARCH_FIELDS)
 
 
 def watch_next_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every watch-next request answered against the catalog, one page each."""
     requests = read_table(spark, source_dir, "next_requests").select("request_id", "idx", "page", "doc_per_page")
-    hits = Q.watch_next(_catalog(spark, source_dir), requests, NEXT_FIELDS)
-    return hits.select("request_id", "rank", "_id", *NEXT_FIELDS)
+    e = read_extracts(spark, source_dir)
+    hits = _next_pages(e, requests)
+    found = hits.join(Q.one_row_per_id(_page_documents(e, hits), NEXT_FIELDS), "_id")
+    return found.select("request_id", "rank", "_id", *NEXT_FIELDS)
 
 
 def paginate_catalog_job(spark: SparkSession, source_dir: str, page: int = 3, doc_per_page: int = 6) -> DataFrame:
@@ -74,10 +104,12 @@ def paginate_catalog_job(spark: SparkSession, source_dir: str, page: int = 3, do
     return Q.paginate(ids, ["_id"], page, doc_per_page).select(F.col("rank").cast("int"), "_id")
 
 
-def _cards(published: DataFrame, hits: DataFrame, with_phrases: bool) -> DataFrame:
+def _cards(spark: SparkSession, source_dir: str, e: Extracts, hits: DataFrame, with_phrases: bool) -> DataFrame:
     """Request hits joined to one published row per ``_id``, in card shape."""
     cols = ["title", "description", "speakers", "url", "likes"] + (["comprehend_analysis"] if with_phrases else [])
-    one = Q.one_row_per_id(published, cols)
+    toggles = Q.on_pages(read_table(spark, source_dir, "like_toggles"), "videoId", hits)
+    analysis = Q.on_pages(read_table(spark, source_dir, "talk_analysis"), "id", hits)
+    one = Q.one_row_per_id(publish_documents(_page_documents(e, hits), toggles, analysis), cols)
     rows = hits.join(one, "_id")
     extra = [Q.key_phrases("comprehend_analysis").alias("keyPhrases")] if with_phrases else []
     return rows.select(
@@ -97,19 +129,15 @@ def _cards(published: DataFrame, hits: DataFrame, with_phrases: bool) -> DataFra
 def tag_search_cards_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tag requests answered as cards with key phrases and the viewer's like flag."""
     requests = read_table(spark, source_dir, "tag_requests").select("request_id", "user_id", "tag", "page", "doc_per_page")
-    catalog = _catalog(spark, source_dir)
-    published = publish_documents(catalog, read_table(spark, source_dir, "like_toggles"), read_table(spark, source_dir, "talk_analysis"))
-    hits = Q.search_by_tag(catalog, requests, []).select("request_id", "rank", "_id", "user_id")
-    return _cards(published, hits, with_phrases=True)
+    e = read_extracts(spark, source_dir)
+    return _cards(spark, source_dir, e, _tag_pages(e, requests), with_phrases=True)
 
 
 def watch_next_cards_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Watch-next requests answered as cards with the viewer's like flag."""
     requests = read_table(spark, source_dir, "next_requests").select("request_id", "user_id", "idx", "page", "doc_per_page")
-    catalog = _catalog(spark, source_dir)
-    published = publish_documents(catalog, read_table(spark, source_dir, "like_toggles"), read_table(spark, source_dir, "talk_analysis"))
-    hits = Q.watch_next(catalog, requests, []).select("request_id", "rank", "_id", "user_id")
-    return _cards(published, hits, with_phrases=False)
+    e = read_extracts(spark, source_dir)
+    return _cards(spark, source_dir, e, _next_pages(e, requests), with_phrases=False)
 
 
 def talk_cards_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 Each check is a column expression or a keyed aggregate joined back on the
 row's key; the first failing check in the documented order names the reason.
-Both splits are written in one pass each to a clean and a quarantine table.
+The checks run once; their result is written to a clean and a quarantine table.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,10 +72,17 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_split(checked: DataFrame, clean_target: str, quarantine_target: str, format: str = "parquet") -> None:
-    """Writes accepted rows to the clean table and failures to the quarantine table."""
-    accepted, quarantined = split_checked(checked)
-    write_documents(accepted, clean_target, format=format, mode="overwrite")
-    write_documents(quarantined, quarantine_target, format=format, mode="overwrite")
+    """Writes accepted rows to the clean table and failures to the quarantine table.
+
+    The checks run once; both writes read their kept result.
+    """
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted, quarantined = split_checked(checked)
+        write_documents(accepted, clean_target, format=format, mode="overwrite")
+        write_documents(quarantined, quarantine_target, format=format, mode="overwrite")
+    finally:
+        checked.unpersist()
 
 
 def validate_talks_job(spark: SparkSession, source_dir: str) -> DataFrame:

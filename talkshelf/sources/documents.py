@@ -7,6 +7,8 @@ Parquet, or through any other Spark data source installed on the cluster
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,14 +21,14 @@ def write_documents(
     format: str = "parquet",
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
-    **options: str,
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Writes each row of ``df`` as one document to ``target``.
 
     ``mode`` is required to be explicit so that a rerun either replaces the
     documents (``overwrite``) or fails, never silently appends duplicates
     unless asked to. JSON Lines keeps null fields, so a null list and an empty
-    list stay apart when read back.
+    list stay apart when read back. ``options`` reach the data source unchanged.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
@@ -35,7 +37,7 @@ def write_documents(
         writer = writer.option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    for key, value in options.items():
+    for key, value in (options or {}).items():
         writer = writer.option(key, value)
     if format in ("json", "parquet", "orc", "csv", "text"):
         writer.save(target)
