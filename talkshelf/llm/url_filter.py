@@ -9,6 +9,10 @@ blocked one blocks it. All other URLs are allowed.
 
 from __future__ import annotations
 
+import html
+import re
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +21,11 @@ from talkshelf.llm.storage import stored
 from talkshelf.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]+)?"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
+#: Attributes keep a name without a semicolon as it is before "=", a letter or a digit: ``?a=1&copy=2``.
+REFERENCE = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*(?:;|(?![=A-Za-z0-9])))")
 
 #: host, start of path, verdict
 SAMPLE_RULES = [
@@ -40,11 +46,22 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), PARTS, 2)
 
 
+def page_of(url: Column) -> Column:
+    """What tells a page apart from others: host, path and query."""
+    return F.concat(host_of(url), path_of(url), F.regexp_extract(F.coalesce(url, F.lit("")), PARTS, 3))
+
+
+def unescaped(value: str) -> str:
+    """An attribute value with its character references, such as ``&amp;``, resolved."""
+    return REFERENCE.sub(lambda m: html.unescape(m[0]) if m[1][0] == "#" else html5.get(m[1], m[0]), value)
+
+
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``url, target`` for the canonical link and the refresh redirect of every page."""
-    html = F.coalesce(F.col(html_col), F.lit(""))
-    found = F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))
+    markup = F.coalesce(F.col(html_col), F.lit(""))
+    found = F.array(F.regexp_extract(markup, CANONICAL, 1), F.regexp_extract(markup, REFRESH, 1))
     links = pages.select(F.col(url_col).alias("url"), F.explode(found).alias("target")).where("target != ''")
+    links = links.select("url", F.udf(unescaped, "string")("target").alias("target"))
     origin = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
     target = (F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
               .when(F.col("target").startswith("/"), F.concat(origin, "target")).otherwise(F.col("target")))
@@ -73,25 +90,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: st
     """Adds ``host``, ``path``, ``rule`` and ``verdict`` to every page.
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (``allow`` or ``block``);
-    ``links`` has ``url`` and ``target``. URLs are the same when host and path
-    are. Null URLs and URLs without ``://`` have an empty host and path, fit no
+    ``links`` has ``url`` and ``target``. URLs are the same page when host, path
+    and query are; rules look at host and path only. Null URLs and URLs without ``://`` have an empty host and path, fit no
     rule and are allowed. Columns named like the added ones are replaced.
     """
     pages = pages.drop("host", "path", "rule", "verdict")
     url = F.col(url_col)
     ruled = match_rules(pages.withColumns({"host": host_of(url), "path": path_of(url)}), rules)
 
-    edges = stored(links.select(F.concat(host_of(F.col("url")), path_of(F.col("url"))).alias("a"),
-                                F.concat(host_of(F.col("target")), path_of(F.col("target"))).alias("b"),
-                                "url", "target").where("a != '' AND b != '' AND a != b"), "aliases")
+    edges = stored(links.select(page_of(F.col("url")).alias("a"), page_of(F.col("target")).alias("b"), "url", "target")
+                   .where("a != '' AND b != '' AND a != b"), "aliases")
     groups = connected_components(edges.select("a", "b"))
-    ends = edges.select("url").unionByName(edges.select(F.col("target").alias("url"))).distinct()
-    ends = match_rules(ends.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).distinct(), rules)
-    decided = ends.where("ruled IS NOT NULL").select(F.concat("host", "path").alias("node"), "ruled").join(groups, "node")
+    ends = edges.select("url").unionByName(edges.select(F.col("target").alias("url")))
+    ends = ends.select(page_of(F.col("url")).alias("node"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    decided = match_rules(ends.distinct(), rules).where("ruled IS NOT NULL").select("node", "ruled").join(groups, "node")
     # "allow" sorts before "block".
     decided = decided.groupBy("component").agg(F.min("ruled").alias("_alias"))
     aliases = stored(groups.join(decided, "component").select(F.col("node").alias("_node"), "_alias"), "alias-verdicts")
-    judged = ruled.join(aliases, F.concat("host", "path") == F.col("_node"), "left")
+    judged = ruled.join(aliases, page_of(url) == F.col("_node"), "left")
     verdict = F.coalesce("ruled", "_alias", F.lit("allow"))
     return judged.withColumn("verdict", verdict).drop("ruled", "_node", "_alias")
 

@@ -95,6 +95,18 @@ def test_aliases_share_a_decision_and_allowing_wins(spark):
     assert judged(spark, []) == []
 
 
+def test_pages_that_differ_in_their_query_are_no_aliases(spark):
+    urls = ["http://a.org/article?id=1#top", "http://a.org/article?id=2", "http://a.org/article", "http://b.org/?id=1"]
+    links = [("http://a.org/article?id=1", "http://x.net/es/?p=1"), ("http://b.org/?id=1", "http://a.org/article?id=1#end")]
+    assert [v for *_, v in judged(spark, urls, links)] == ["block", "allow", "allow", "block"]
+
+
+def test_escaped_links_lead_to_the_same_page(spark):
+    page = '<link rel="canonical" href="http://a.org/?a=1&amp;b=2&#38;copy=3&copy=4">'
+    found = url_filter.alias_links(spark.createDataFrame([("http://b.org/", page)], "url string, html string")).collect()
+    assert [r["target"] for r in found] == ["http://a.org/?a=1&b=2&copy=3&copy=4"]
+
+
 def test_alias_links_come_from_the_pages(spark):
     rows = [("http://a.org/x", '<LINK href="/y" rel="canonical">'), ("http://b.org/", "<meta http-equiv=refresh content='0; url=http://c.org/z'>"),
             ("http://d.org/", None), (None, "<p>")]
