@@ -24,6 +24,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]+)?"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
+BASE = r"""(?is)<base\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
+#: Scheme, host, path and query of an absolute or relative link.
+LINK = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(\?[^#]*)?")
 #: Attributes keep a name without a semicolon as it is before "=", a letter or a digit: ``?a=1&copy=2``.
 REFERENCE = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*(?:;|(?![=A-Za-z0-9])))")
 
@@ -46,9 +49,14 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), PARTS, 2)
 
 
+def page_path_of(url: Column) -> Column:
+    """The path, ``/`` when a host stands alone."""
+    return F.when((host_of(url) != "") & (path_of(url) == ""), F.lit("/")).otherwise(path_of(url))
+
+
 def page_of(url: Column) -> Column:
     """What tells a page apart from others: host, path and query."""
-    return F.concat(host_of(url), path_of(url), F.regexp_extract(F.coalesce(url, F.lit("")), PARTS, 3))
+    return F.concat(host_of(url), page_path_of(url), F.regexp_extract(F.coalesce(url, F.lit("")), PARTS, 3))
 
 
 def unescaped(value: str) -> str:
@@ -56,15 +64,46 @@ def unescaped(value: str) -> str:
     return REFERENCE.sub(lambda m: html.unescape(m[0]) if m[1][0] == "#" else html5.get(m[1], m[0]), value)
 
 
+def resolved(base: str, link: str) -> str | None:
+    """The link as seen from the URL ``base``, without its fragment; None when it names no host."""
+    scheme, host, path, query = LINK.match(link).groups()
+    if scheme is None:
+        scheme, base_host, base_path, base_query = LINK.match(base).groups()
+        if host is None:
+            host = base_host
+            if not path:
+                path, query = base_path, base_query if query is None else query
+            elif not path.startswith("/"):
+                path = base_path[: base_path.rfind("/") + 1] + path
+    if scheme is None or host is None:
+        return None
+    steps = path.removeprefix("/").split("/")
+    kept = []
+    for step in steps:
+        if step == "..":
+            del kept[-1:]
+        elif step != ".":
+            kept.append(step)
+    if steps[-1] in (".", ".."):
+        kept.append("")
+    return f"{scheme}://{host}/{'/'.join(kept)}{query or ''}"
+
+
+def link_target(url: str | None, base: str, link: str) -> str | None:
+    """Where a link on the page at ``url`` leads; ``base`` is what the page itself resolves links against, or empty."""
+    url = url or ""
+    return resolved(resolved(url, unescaped(base)) or url, unescaped(link))
+
+
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``url, target`` for the canonical link and the refresh redirect of every page."""
+    """``url, target`` for the canonical link and the refresh redirect of every page.
+
+    Targets are absolute, or null when a link names no host (``mailto:``).
+    """
     markup = F.coalesce(F.col(html_col), F.lit(""))
     found = F.array(F.regexp_extract(markup, CANONICAL, 1), F.regexp_extract(markup, REFRESH, 1))
-    links = pages.select(F.col(url_col).alias("url"), F.explode(found).alias("target")).where("target != ''")
-    links = links.select("url", F.udf(unescaped, "string")("target").alias("target"))
-    origin = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    target = (F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-              .when(F.col("target").startswith("/"), F.concat(origin, "target")).otherwise(F.col("target")))
+    links = pages.select(F.col(url_col).alias("url"), markup.alias("markup"), F.explode(found).alias("link")).where("link != ''")
+    target = F.udf(link_target, "string", useArrow=False)("url", F.regexp_extract("markup", BASE, 1), "link")
     return links.select("url", target.alias("target"))
 
 
@@ -91,7 +130,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: st
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (``allow`` or ``block``);
     ``links`` has ``url`` and ``target``. URLs are the same page when host, path
-    and query are; rules look at host and path only. Null URLs and URLs without ``://`` have an empty host and path, fit no
+    and query are, an empty path being ``/``; rules look at host and path only. Null URLs and URLs without ``://`` have an empty host and path, fit no
     rule and are allowed. Columns named like the added ones are replaced.
     """
     pages = pages.drop("host", "path", "rule", "verdict")
@@ -102,7 +141,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: st
                    .where("a != '' AND b != '' AND a != b"), "aliases")
     groups = connected_components(edges.select("a", "b"))
     ends = edges.select("url").unionByName(edges.select(F.col("target").alias("url")))
-    ends = ends.select(page_of(F.col("url")).alias("node"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    ends = ends.select(page_of(F.col("url")).alias("node"), host_of(F.col("url")).alias("host"), page_path_of(F.col("url")).alias("path"))
     decided = match_rules(ends.distinct(), rules).where("ruled IS NOT NULL").select("node", "ruled").join(groups, "node")
     # "allow" sorts before "block".
     decided = decided.groupBy("component").agg(F.min("ruled").alias("_alias"))

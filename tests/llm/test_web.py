@@ -107,6 +107,25 @@ def test_escaped_links_lead_to_the_same_page(spark):
     assert [r["target"] for r in found] == ["http://a.org/?a=1&b=2&copy=3&copy=4"]
 
 
+def test_links_are_resolved_against_their_page(spark):
+    page = "http://a.org/en/x/page?q=1"
+    want = {
+        "y.html": "http://a.org/en/x/y.html", "../es/a": "http://a.org/en/es/a", "../../../..": "http://a.org/", "./": "http://a.org/en/x/",
+        "?p=1": "http://a.org/en/x/page?p=1", "#top": page, "//b.org": "http://b.org/", "/z/./w?u=http://c.org/": "http://a.org/z/w?u=http://c.org/",
+        "https://b.org/a/../b": "https://b.org/b", "go?u=http://c.org/": "http://a.org/en/x/go?u=http://c.org/", "mailto:me": None}
+    rows = [(page, f'<link rel=canonical href="{link}">') for link in want]
+    rows += [("http://a.org", "<meta http-equiv=refresh content='0; url=y'>"), (page, '<base href="/es/"><link rel=canonical href="y">'),
+             (None, '<link rel=canonical href="y">')]
+    found = url_filter.alias_links(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()
+    assert [r["target"] for r in found] == [*want.values(), "http://a.org/y", "http://a.org/es/y", None]
+
+
+def test_a_host_alone_is_its_first_page(spark):
+    urls = ["http://a.org", "http://b.org/", "http://c.org"]
+    links = [("http://a.org/", "http://x.net/es/"), ("http://b.org", "http://a.org"), ("http://c.org", "http://ok.com")]
+    assert [v for *_, v in judged(spark, urls, links)] == ["block", "block", "allow"]
+
+
 def test_alias_links_come_from_the_pages(spark):
     rows = [("http://a.org/x", '<LINK href="/y" rel="canonical">'), ("http://b.org/", "<meta http-equiv=refresh content='0; url=http://c.org/z'>"),
             ("http://d.org/", None), (None, "<p>")]
