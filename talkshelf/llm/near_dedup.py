@@ -13,7 +13,7 @@ shingles reaches a threshold; a group is what links connect. The steps:
    member, the one that meets most others overall, so a bucket of n copies
    costs n - 1 comparisons, not n squared.
    An estimate from the compressed registers, corrected for chance
-   collisions, rules out hopeless pairs before full sets are fetched.
+   collisions, rules out hopeless pairs of larger sets before full sets are fetched.
 4. *The rest.* Bucket mates that the first links leave in different groups are
    compared with each other in blocks of bounded size.
 
@@ -40,8 +40,10 @@ BUCKETS = BANDS * ROWS
 MANTISSA_BITS = 10
 NIBBLES = 16  # 4-bit registers in a packed long
 PACKED = BUCKETS // NIBBLES
-#: Four standard deviations of the similarity estimated from BUCKETS registers.
-MARGIN = 0.09
+#: Five standard deviations of the similarity estimated from BUCKETS registers of sets above SMALL_SET.
+MARGIN = 0.13
+#: Smaller sets borrow most registers, so their estimates spread widely; their full comparison is cheap.
+SMALL_SET = 64
 #: Most documents and shingles, on average, in a block of candidates that is compared in one task.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 2_000_000
 
@@ -137,10 +139,10 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 
 def _plausible(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and registers leave room for the threshold."""
+    """Whether sizes and, of larger sets, registers leave room for the threshold."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     near = estimated_similarity(F.col(f"{a}.packed"), F.col(f"{b}.packed")) >= percent / 100 - MARGIN
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & near
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((F.least(n, m) <= SMALL_SET) | near)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -102,6 +102,16 @@ def test_near_duplicates_in_chains_and_large_groups(spark):
     assert grouped(docs, 4) == linked(rows, 4)
 
 
+def test_short_texts_at_the_threshold(spark):
+    """Pairs that share 8 of 10 shingles and whose registers agree far less than that."""
+    rows = []
+    for pair in (2156, 2290, 2624, 4001, 4235, 5069):
+        words = [f"w{pair}x{i}" for i in range(13)]
+        rows += [(len(rows), " ".join(words[:12])), (len(rows) + 1, " ".join(words[1:]))]
+    found = grouped(spark.createDataFrame(rows, "doc_id long, text string"), 4)
+    assert found == linked(rows, 4) == {i: (9, i - i % 2) for i in range(12)}
+
+
 def test_near_duplicates_of_empty_tables_and_missing_ids(odd_docs, no_docs):
     assert near_dedup.drop_near_duplicates(no_docs).count() == 0
     nameless = odd_docs.withColumn("doc_id", F.lit(None).cast("long"))
