@@ -2,8 +2,8 @@
 
 Each source's documents are strung together in a random order; its target is a
 number of words from the start of that string, read again from the beginning
-when the target exceeds the source. The target is cut into blocks of equal
-length. A tree then halves the output shards again and again and draws at each
+when the target exceeds the source; the text in which it ends is taken whole or left out,
+whichever comes nearer. The target is cut into blocks of equal length. A tree then halves the output shards again and again and draws at each
 branch, without replacement, how many blocks of each source go left, so every
 shard gets a random but exact share of each source's quota. The shards take
 disjoint runs of each source's permuted blocks and order their documents at
@@ -15,13 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talkshelf.llm.storage import stored
+from talkshelf.llm.storage import set_aside, stored
+from talkshelf.operators.ranking import ordered_positions
 from talkshelf.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-BEFORE_SPACE = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 STRIDE = 2_147_483_647  # a prime above any quota, so that multiplying by it permutes the blocks
 STRATUM_ROWS = 20_000
+GROUP_SOURCES = 500
+ADDED = ["size", "source_size", "target", "draws"]
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, max_repeats: int) -> DataFrame:
@@ -65,28 +67,46 @@ def _hypergeometric(successes: Column, population: Column, draws: Column, seed:
     return F.aggregate(F.sequence(low, high), start, step, lambda acc: acc["pick"])
 
 
+def _left_share(parts: Column, draws: Column, seed: list[Column]) -> Column:
+    """How many of each part's quota are among ``draws`` blocks drawn from all of them."""
+    def draw(acc: Column, part: Column) -> Column:
+        left = F.when((part["quota"] == 0) | (acc["draws"] == 0), F.lit(0).cast("long")).otherwise(
+            _hypergeometric(part["quota"], acc["rest"], acc["draws"], [*seed, F.xxhash64(part["name"])]))
+        return F.transform(F.array(left), lambda n: F.struct(
+            (acc["draws"] - n).alias("draws"), (acc["rest"] - part["quota"]).alias("rest"), F.concat(acc["left"], F.array(n)).alias("left")))[0]
+
+    start = F.struct(draws.alias("draws"), _total(parts).alias("rest"), F.slice(F.transform(parts, lambda s: s["quota"]), 1, 0).alias("left"))
+    return F.aggregate(parts, start, draw, lambda acc: acc["left"])
+
+
+def _total(parts: Column) -> Column:
+    return F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total + part["quota"])
+
+
 def shard_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
-    """``source, shard, blocks`` for ``2 ** levels`` shards from ``quotas(source, quota)``."""
-    one = F.struct(F.col("source"), F.col("quota"))
-    nodes = quotas.agg(F.sort_array(F.collect_list(one)).alias("q")).withColumn("node", F.lit(1).cast("long"))
+    """``source, shard, blocks`` for ``2 ** levels`` shards from ``quotas(source, quota)``.
+
+    Sources are dealt in groups of about ``GROUP_SOURCES``. At every node of the tree the
+    blocks that go left are first drawn for whole groups, then in each group
+    for its sources, so no row holds all sources.
+    """
+    groups = 1 + quotas.count() // GROUP_SOURCES
+    group = F.pmod(F.xxhash64("source"), F.lit(groups)).alias("group")
+    nodes = quotas.groupBy(group).agg(F.sort_array(F.collect_list(F.struct(F.col("source").alias("name"), "quota"))).alias("parts"))
+    nodes = nodes.withColumn("node", F.lit(1).cast("long"))
     for _ in range(levels):
-        def draw(acc: Column, s: Column) -> Column:
-            left = F.when((s["quota"] == 0) | (acc["draws"] == 0), F.lit(0).cast("long")).otherwise(
-                _hypergeometric(s["quota"], acc["rest"], acc["draws"], [F.lit(seed), F.col("node"), F.coalesce(s["source"], F.lit("\0"))]))
-            return F.transform(F.array(left), lambda n: F.struct(
-                (acc["draws"] - n).alias("draws"), (acc["rest"] - s["quota"]).alias("rest"),
-                F.concat(acc["left"], F.array(F.struct(s["source"].alias("source"), n.alias("quota")))).alias("left")))[0]
-
-        total = F.aggregate("q", F.lit(0).cast("long"), lambda a, s: a + s["quota"])
-        start = F.struct(F.floor(total / 2).cast("long").alias("draws"), total.alias("rest"),
-                         F.slice(F.col("q"), 1, 0).alias("left"))
-        nodes = stored(nodes.withColumn("left", F.aggregate("q", start, draw, lambda acc: acc["left"])), "tree")
-        right = F.zip_with("q", "left", lambda a, b: F.struct(a["source"].alias("source"), (a["quota"] - b["quota"]).alias("quota")))
-        both = F.array(F.struct((2 * F.col("node")).alias("node"), F.col("left").alias("q")),
-                       F.struct((2 * F.col("node") + 1).alias("node"), right.alias("q")))
-        nodes = nodes.select(F.explode(both).alias("n")).select("n.node", "n.q")
-    return nodes.select((F.col("node") - (1 << levels)).alias("shard"), F.explode("q").alias("s")).select(
-        "s.source", "shard", F.col("s.quota").alias("blocks"))
+        sums = nodes.groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.col("group").alias("name"), _total(F.col("parts")).alias("quota")))).alias("sums"))
+        half = F.floor(_total(F.col("sums")) / 2).cast("long")
+        drawn = sums.withColumn("drawn", _left_share(F.col("sums"), half, [F.lit(seed), F.col("node")]))
+        drawn = drawn.select("node", F.explode(F.arrays_zip("sums.name", "drawn")).alias("d")).select("node", F.col("d.name").alias("group"), "d.drawn")
+        nodes = nodes.join(drawn, ["node", "group"])
+        nodes = stored(nodes.withColumn("left", _left_share(F.col("parts"), F.col("drawn"), [F.lit(seed), F.col("node"), F.col("group")])), "tree")
+        left = F.zip_with("parts", "left", lambda part, n: F.struct(part["name"].alias("name"), n.alias("quota")))
+        right = F.zip_with("parts", "left", lambda part, n: F.struct(part["name"].alias("name"), (part["quota"] - n).alias("quota")))
+        both = F.array(F.struct((2 * F.col("node")).alias("node"), left.alias("parts")), F.struct((2 * F.col("node") + 1).alias("node"), right.alias("parts")))
+        nodes = nodes.select("group", F.explode(both).alias("n")).select("group", "n.node", "n.parts")
+    return nodes.select((F.col("node") - (1 << levels)).alias("shard"), F.explode("parts").alias("s")).select(
+        F.col("s.name").alias("source"), "shard", F.col("s.quota").alias("blocks"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_repeats: int = 3,
@@ -94,28 +114,25 @@ def plan_mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_c
     """Adds ``size``, ``source_size``, ``target`` and ``draws`` to every row.
 
     ``weights`` has ``source`` and ``weight``. ``draws`` lists what the mix
-    takes of the row: ``words`` (all of them but for the last text of a
-    source), ``shard`` and a random ``place`` in it. A null source is a source;
-    null texts and texts without words are never drawn. Rows that are equal in
+    takes of the row, once for each copy: all its ``words``, a ``shard`` and a random ``place`` in
+    it. Sources that are too small for a block of their own are dealt to the shards row by row. A null source is a source;
+    null texts and texts without words are never drawn. Very long texts are drawn whole or not at all. Rows that are equal in
     id and size may swap places. Columns named like the added ones are replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "draws")
+    docs = docs.drop(*ADDED)
     strata = max(64, docs.count() // STRATUM_ROWS)
     sized = docs.withColumn("size", F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long"))
     sized = sized.withColumn("_order", F.xxhash64(F.lit(seed), id_col)).withColumn("_stratum", F.pmod("_order", F.lit(strata)))
     sums = stored(sized.groupBy("source", "_stratum").agg(F.sum("size").alias("words")), "strata")
     targets = source_targets(sums.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
 
-    # One row per source from here on: whole blocks that add up to the shards' capacity.
-    blocks = blocks_per_shard << levels
-    in_order = Window.orderBy(F.col("source").asc_nulls_last())
-    share = F.sum("target").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) / F.sum("target").over(Window.partitionBy())
-    upto = targets.withColumn("upto", F.coalesce(F.round(share * blocks), F.lit(0)).cast("long"))
-    quotas = stored(upto.withColumn("quota", F.col("upto") - F.lag("upto", 1, 0).over(in_order)), "quotas")
+    # One row per source from here on: whole blocks that add up to about the shards' capacity.
+    total = targets.agg(F.sum("target")).first()[0] or 1.0
+    quotas = stored(targets.withColumn("quota", F.round(F.col("target") / total * (blocks_per_shard << levels)).cast("long")), "quotas")
     by_shard = shard_quotas(quotas.select("source", "quota"), levels, seed)
     ends = by_shard.withColumn("end", F.sum("blocks").over(Window.partitionBy("source").orderBy("shard")))
     ends = ends.groupBy(F.col("source").alias("_s")).agg(F.sort_array(F.collect_list("end")).alias("ends"))
-    plan = quotas.join(ends, quotas["source"].eqNullSafe(ends["_s"])).drop("_s", "upto")
+    plan = quotas.join(ends, quotas["source"].eqNullSafe(ends["_s"])).drop("_s")
     before = F.sum("words").over(Window.partitionBy("source").orderBy("_stratum")) - F.col("words")
     starts = sums.withColumn("start", before).select(F.col("source").alias("_s"), F.col("_stratum").alias("_t"), "start")
     plan = stored(starts.join(plan, starts["_s"].eqNullSafe(plan["source"])).drop("source"), "mix-plan")
@@ -128,9 +145,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_c
     def draw(copy: Column) -> Column:
         at = F.col("start") + F.col("_at") + copy * F.col("source_size")
         block = F.least(F.floor(at * F.col("quota") / F.greatest(wanted, F.lit(1))), F.col("quota") - 1)
-        turn = F.when(F.col("quota") > 0, F.pmod(block * STRIDE, F.greatest("quota", F.lit(1)))).otherwise(0)
-        shard = F.least(F.size(F.filter("ends", lambda e: e <= turn)), F.lit((1 << levels) - 1))
-        words = F.greatest(F.lit(0), F.least(wanted - at, F.col("size"))).cast("long")
+        turn = F.pmod(block * STRIDE, F.greatest("quota", F.lit(1)))
+        place = F.size(F.filter("ends", lambda e: e <= turn))
+        shard = F.when(F.col("quota") > 0, place).otherwise(F.pmod(F.xxhash64(F.lit(seed), copy, id_col), F.lit(1 << levels)))
+        words = F.when(2 * (wanted - at) >= F.col("size"), F.col("size")).otherwise(0)
         return F.struct(words.alias("words"), shard.cast("int").alias("shard"), F.xxhash64(F.lit(seed), id_col, copy).alias("place"))
 
     draws = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), draw), lambda d: d["words"] > 0)
@@ -138,23 +156,18 @@ def plan_mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_c
 
 
 def mix(docs: DataFrame, weights: DataFrame, text_col: str = "text", levels: int = 6, **options) -> DataFrame:
-    """The mixed rows with the columns of ``docs``: one row per draw, shard by shard, in random order.
-
-    A source's last text is cut after the words that its target still takes.
-    """
-    planned = plan_mix(docs, weights, text_col=text_col, levels=levels, **options)
-    drawn = planned.withColumn("_draw", F.explode("draws"))
-    pieces = F.slice(F.split(F.col(text_col), BEFORE_SPACE), 1, F.col("_draw.words").cast("int"))
-    text = F.when(F.col("_draw.words") < F.col("size"), F.array_join(pieces, "")).otherwise(F.col(text_col))
-    dealt = drawn.withColumn(text_col, text).repartition(1 << levels, "_draw.shard")
-    return dealt.sortWithinPartitions("_draw.shard", "_draw.place").select(*docs.columns)
+    """The mixed rows with the columns of ``docs`` as they are: one row per draw, shard by shard, in random order."""
+    renamed, original = set_aside(docs, ADDED)
+    planned = plan_mix(renamed, weights, text_col=text_col, levels=levels, **options)
+    dealt = planned.withColumn("draws", F.explode("draws")).repartition(1 << levels, "draws.shard")
+    return dealt.sortWithinPartitions("draws.shard", "draws.place").select(*original)
 
 
 def cycled_weights(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:
     """Gives the sources, in code point order with null last, the given weights in turn."""
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-    turn = F.pmod(rank - 1, F.lit(len(weights))).cast("int")
-    return docs.select("source").distinct().select("source", F.get(F.array(*map(F.lit, weights)), turn).alias("weight"))
+    sources = ordered_positions(docs.select(F.col("source").isNull().alias("last"), "source").distinct(), [], ["last", "source"])
+    turn = F.pmod(F.col("rank") - 1, F.lit(len(weights))).cast("int")
+    return sources.select("source", F.get(F.array(*map(F.lit, weights)), turn).alias("weight"))
 
 
 def document_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:

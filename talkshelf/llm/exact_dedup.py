@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talkshelf.llm.storage import set_aside
 from talkshelf.sources.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -108,6 +109,7 @@ def grace_fold(records: Iterable[Record], memory_bytes: int = MEMORY_BYTES, dept
             yield from grace_fold(_read_spill(name), memory_bytes, depth + 1)
 
 
+ADDED = ["text_sha256", "keep_id", "group_size", "kept", "_text"]
 _FIELDS = ["text_sha256", "text", "first_id", "rows"]
 
 
@@ -163,8 +165,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     gives an empty result. Columns of the input named like the added ones are
     replaced.
     """
-    added = ["text_sha256", "keep_id", "group_size", "kept", "_text"]
-    docs = docs.drop(*added)
+    docs = docs.drop(*ADDED)
     groups = text_groups(docs, id_col, text_col, memory_bytes).select(
         F.col("text_sha256").alias("_sha"), F.col("first_id").alias("keep_id"), F.col("rows").alias("group_size"))
     marked = _with_digest(docs, text_col).drop("_text")
@@ -173,8 +174,9 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The kept rows of :func:`mark_duplicates`, with the columns of ``docs``."""
-    return mark_duplicates(docs, id_col, text_col).where("kept").select(*docs.columns)
+    """The kept rows of :func:`mark_duplicates`, with the columns of ``docs`` as they are."""
+    renamed, original = set_aside(docs, ADDED)
+    return mark_duplicates(renamed, id_col, text_col).where("kept").select(*original)
 
 
 def exact_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,13 +8,11 @@ the highest total.
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.llm.words import WordSums, character_grams, text_batches
@@ -22,7 +20,8 @@ from talkshelf.sources.tables import read_table
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
-LETTER = re.compile(r"[^\W\d_]")
+#: The white space at which Python splits words, for SQL functions.
+SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
 
 def log_rates(counts: np.ndarray) -> np.ndarray:
@@ -31,23 +30,21 @@ def log_rates(counts: np.ndarray) -> np.ndarray:
 
 
 class LanguageModel:
-    """Word and n-gram log frequencies per language; small enough to ship to every task."""
-
-    def __init__(self, counts: dict[str, dict[str, int]]) -> None:
-        self.languages = sorted({lang for c in counts.values() for lang in c})
-        number = {lang: i for i, lang in enumerate(self.languages)}
-        table = np.zeros((len(counts), len(number)))
-        for row, by_lang in zip(table, counts.values()):
-            for lang, n in by_lang.items():
-                row[number[lang]] = n
-        self.words = dict(zip(counts, range(len(counts))))
-        self.rates = log_rates(table)
+    """Word and n-gram log frequencies per language; small enough to ship to every task.
+
+    ``counts`` has a row per word and a column per language.
+    """
+
+    def __init__(self, languages: list[str], words: list[str], counts: np.ndarray) -> None:
+        self.languages = languages
+        self.words = dict(zip(words, range(len(words))))
+        self.rates = log_rates(counts).astype(np.float32)
         self.grams = {}
         for n in range(LONGEST_GRAM, 0, -1):
-            word, gram = character_grams(list(counts), n)
+            word, gram = character_grams(words, n)
             known, at = np.unique(gram, return_inverse=True)
-            sums = [np.bincount(at, table[word, i], len(known)) for i in range(len(number))]
-            self.grams[n] = known, log_rates(np.array(sums).T.reshape(len(known), len(number)))
+            sums = [np.bincount(at, counts[word, i], len(known)) for i in range(len(languages))]
+            self.grams[n] = known, log_rates(np.array(sums).T.reshape(len(known), len(languages))).astype(np.float32)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """A row per lower-case word with a score per language."""
@@ -77,56 +74,57 @@ class LanguageModel:
         total = sums(words) / np.sqrt(np.maximum(1, list(map(len, words))))[:, None]
         best = total.argmax(axis=1)
         score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-        letters = np.array([LETTER.search(t or "") is not None for t in texts], bool)
+        letters = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
         names = [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, letters)]
         return names, np.where(letters, score, 0.0)
 
 
-def fit(labelled: DataFrame, max_documents: int = 6000, max_words: int = 60_000) -> LanguageModel:
+def fit(labelled: DataFrame, documents_per_language: int = 1500) -> LanguageModel:
     """Learns from ``labelled(text, lang)``; rows without text or lang teach nothing.
 
-    ``max_documents`` bounds the sample of labelled rows (chosen by a hash of
-    the text) and ``max_words`` the vocabulary, the most frequent words first.
+    About ``documents_per_language`` rows of every language, chosen by a hash of the
+    text, are learned from, with all their words.
     """
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, max_documents / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
-    words = sample.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word != ''")
-    counts = words.groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n"))
-    found: dict[str, dict[str, int]] = {}
-    for r in counts.orderBy(F.desc("n"), "word", "lang").limit(max_words).collect():
-        found.setdefault(r["word"], {})[r["lang"]] = r["n"]
-    return LanguageModel(found)
+    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.ceil(documents_per_language * 1_000_000 / F.col("rows"))
+    sample = labelled.join(sizes, "lang").where(drawn)
+    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    words = sample.select("lang", F.explode(F.split(F.lower("text"), SPACE)).alias("word")).where("word != ''")
+    counts = words.groupBy("word").agg(F.array(*[F.count_if(F.col("lang") == lang) for lang in languages]).cast("array<long>").alias("counts"))
+    found = counts.orderBy("word").toArrow()
+    table = found["counts"].combine_chunks().flatten().to_numpy().reshape(-1, max(1, len(languages))).astype(float)
+    return LanguageModel(languages, found["word"].to_pylist(), table[:, : len(languages)])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Adds ``lang_pred`` and ``score`` (0 to 1) to every row.
+def language(text: Column, model: LanguageModel) -> Column:
+    """A struct of ``lang_pred`` and ``score`` (0 to 1) for each text.
 
     Texts that are null or hold no letter get ``und`` with score 0, as does
-    every text when the model was fitted on no rows. Columns of the input
-    named like the added ones are replaced.
+    every text when the model was fitted on no rows. Very long texts are
+    judged whole.
     """
-    docs = docs.drop("lang_pred", "score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    at = docs.columns.index(text_col)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         sums = WordSums(len(model.languages), model.word_scores)
-        for batch in batches:
+        for column in columns:
             names, scores = [], []
-            for texts in text_batches(batch.column(at)):
+            for texts in text_batches(column):
                 found = model.judge(texts, sums)
                 names.extend(found[0])
                 scores.extend(found[1])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                [*batch.schema.names, "lang_pred", "score"])
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    for field in schema.fields:
-        field.nullable = True
-    return docs.mapInArrow(run, schema)
+    return F.arrow_udf(run, "lang_pred string, score double")(text)
+
+
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Adds the fields of :func:`language` to every row; columns named like them are replaced."""
+    others = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    found = docs.select(*others, language(F.col(text_col), model).alias("_language"))
+    return found.select(*others, "_language.lang_pred", "_language.score")
 
 
 def fold(id_col: str, folds: int):
@@ -135,8 +133,8 @@ def fold(id_col: str, folds: int):
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows whose text is in some language the model knows."""
-    return identify(docs, model, text_col).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """The rows whose text is in some language the model knows, as they are."""
+    return docs.where(language(F.col(text_col), model)["lang_pred"] != UNDETERMINED)
 
 
 def document_languages_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from talkshelf.llm.components import connected_components
 from talkshelf.llm.storage import stored
-from talkshelf.llm.words import U, WordHasher, mix, shingle_set, text_bytes
+from talkshelf.llm.words import U, WordHasher, mix, row_slices, shingle_set, text_bytes
 from talkshelf.sources.tables import read_table
 
 BANDS, ROWS = 48, 7
@@ -45,7 +45,7 @@ MARGIN = 0.13
 #: Smaller sets borrow most registers, so their estimates spread widely; their full comparison is cheap.
 SMALL_SET = 64
 #: Most documents and shingles, on average, in a block of candidates that is compared in one task.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 2_000_000
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 500_000
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -98,8 +98,7 @@ def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for part in row_slices(batch, 1):
                 sets = [shingle_set(hasher.text(t), size) for t in text_bytes(part.column(1))]
                 keep = [i for i, s in enumerate(sets) if len(s)]
                 if not keep:
@@ -118,8 +117,7 @@ def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
+            for part in row_slices(batch, 1):
                 sets = [shingle_set(hasher.text(t), size).view(np.int64) for t in text_bytes(part.column(1))]
                 offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -218,7 +216,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     ``component_id`` is the smallest id that links lead to. Texts that are
     null or hold no word have no shingles and are linked with nothing; a text
-    shorter than a shingle is one shingle. Rows that share an id are one
+    shorter than a shingle is one shingle. Very long texts are compared whole; their
+    sets of shingles take eight bytes a word. Rows that share an id are one
     document. Rows without an id are left out.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")

@@ -115,32 +115,33 @@ def _scatter(groups: DataFrame, scale: float) -> DataFrame:
     return groups.select(*keep, det.alias("log_det"))
 
 
-def _distance(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def _distance(rows: DataFrame, groups: DataFrame, how: str = "left") -> DataFrame:
     """Adds the offsets ``d0..`` from the group's centre and the squared Mahalanobis distance ``far``."""
     p = len(VECTOR)
     g = groups.withColumnsRenamed({"lang": "_lang", "source": "_source"}).drop("log_det")
-    both = rows.join(g, rows["lang"].eqNullSafe(g["_lang"]) & rows["source"].eqNullSafe(g["_source"]), "left")
+    both = rows.join(g, rows["lang"].eqNullSafe(g["_lang"]) & rows["source"].eqNullSafe(g["_source"]), how)
     both = both.withColumns({f"d{i}": F.col(f"x{i}") - F.col(f"m{i}") for i in range(p)})
     far = sum(F.pow(sum(F.col(f"w{i}{j}") * F.col(f"d{j}") for j in range(i + 1)), 2) for i in range(p))
     return both.withColumn("far", far).select(*rows.columns, *[f"m{i}" for i in range(p)], *[f"d{i}" for i in range(p)], "far")
 
 
-def robust_groups(rows: DataFrame, share: float = 0.75, max_steps: int = 8) -> DataFrame:
+def robust_groups(rows: DataFrame, share: float = 0.75, least_fall: float = 0.01) -> DataFrame:
     """Centre and scatter per ``lang`` and ``source`` from the closest ``share`` of its rows.
 
     Each concentration step ranks the rows by their distance under the last
-    estimate and refits on the closest ones, which never raises the
-    determinant; steps end when no determinant falls any more. Rows are summed
+    estimate and refits on the closest ones. A group is done when its own log
+    determinant falls by less than ``least_fall``; the floors bound
+    the determinant from below, so every group gets there. Rows are summed
     by distance bin, so a group of any size becomes a few hundred rows.
     """
     p = len(VECTOR)
     degrees_scale = share / _chi_square(_chi_square_quantile(share, p), p + 2)
     zero = {f"c{i}{j}": F.lit(0.0) for i in range(p) for j in range(i + 1)}
     start = rows.groupBy("lang", "source").agg(*[F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(p)])
-    groups = stored(_scatter(start.withColumns(zero), 1.0), "groups")
-    last = None
-    for _ in range(max_steps):
-        near = _distance(rows, groups).withColumn("bin", F.floor(DISTANCE_BINS * F.log2(F.col("far") + 0.01)))
+    groups = stored(_scatter(start.withColumns(zero), 1.0).withColumn("log_det", F.lit(float("inf"))), "groups")
+    done = groups.limit(0)
+    while not groups.isEmpty():
+        near = _distance(rows, groups, "inner").withColumn("bin", F.floor(DISTANCE_BINS * F.log2(F.col("far") + 0.01)))
         sums = [F.sum(f"d{i}").alias(f"s{i}") for i in range(p)]
         sums += [F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"q{i}{j}") for i in range(p) for j in range(i + 1)]
         binned = near.groupBy("lang", "source", "bin").agg(
@@ -155,12 +156,13 @@ def robust_groups(rows: DataFrame, share: float = 0.75, max_steps: int = 8) -> D
             "lang", "source", *[(F.col(f"m{i}") + F.col(f"s{i}") / F.col("n")).alias(f"m{i}") for i in range(p)],
             *[(F.col(f"q{i}{j}") / F.col("n") - F.col(f"s{i}") * F.col(f"s{j}") / F.col("n") / F.col("n")).alias(f"c{i}{j}")
               for i in range(p) for j in range(i + 1)])
-        groups = stored(_scatter(fitted, degrees_scale), "groups")
-        total = groups.agg(F.sum("log_det")).first()[0]
-        if total is None or (last is not None and last - total < 1e-3 * max(1.0, abs(last))):
-            break
-        last = total
-    return groups
+        before = groups.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), F.col("log_det").alias("_before"))
+        fitted = _scatter(fitted, degrees_scale)
+        fitted = fitted.join(before, fitted["lang"].eqNullSafe(before["_l"]) & fitted["source"].eqNullSafe(before["_s"]))
+        fitted = stored(fitted.withColumn("_settled", F.col("_before") - F.col("log_det") < least_fall).drop("_l", "_s", "_before"), "groups")
+        done = done.unionByName(fitted.where("_settled").drop("_settled"))
+        groups = fitted.where("NOT _settled").drop("_settled")
+    return done
 
 
 def judge(docs: DataFrame, text_col: str = "text", tail: float = 1e-6) -> DataFrame:

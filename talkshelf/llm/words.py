@@ -87,6 +87,17 @@ def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
         yield data[offsets[i] : offsets[i + 1]] if ok else data[:0]
 
 
+def row_slices(batch: pa.RecordBatch, column: int, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cuts ``batch`` into slices with about ``most`` bytes of text in ``column``."""
+    ends = np.cumsum([len(t) + 1000 for t in text_bytes(batch.column(column))])
+    start = 0
+    while start < len(ends):
+        held = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, held + most, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def text_batches(column: pa.Array, most: int = 1 << 20) -> Iterator[list]:
     """The values of a column in lists of about ``most`` characters or list entries."""
     some, size = [], 0
@@ -125,11 +136,12 @@ class WordSums:
     """Adds up, text by text, the numbers that ``learn`` gives for each word.
 
     ``learn`` gets lists of new words and returns a row of ``width`` numbers
-    for each. The first ``limit`` words, among them the frequent ones, are remembered.
+    for each. The first words, among them the frequent ones, are remembered up
+    to ``limit`` bytes or so; in a language without spaces a word may be a whole text.
     """
 
-    def __init__(self, width: int, learn: Callable[[list[str]], np.ndarray], limit: int = 250_000) -> None:
-        self.learn, self.limit = learn, limit
+    def __init__(self, width: int, learn: Callable[[list[str]], np.ndarray], limit: int = 32 << 20) -> None:
+        self.learn, self.limit, self.held = learn, limit, 0
         self.known: dict[str, int] = {}
         self.rows = np.zeros((0, width))
 
@@ -139,13 +151,16 @@ class WordSums:
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.rows = np.concatenate((self.rows, self.learn(new)))
+            size = sum(map(len, new)) + 150 * len(new)
+            self.held += size
         sizes = np.array(list(map(len, texts)), np.int64)
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
         out = np.zeros((len(texts), self.rows.shape[1]))
         if len(at):
             full = np.flatnonzero(sizes)
             out[full] = np.add.reduceat(self.rows[at], (np.cumsum(sizes) - sizes)[full])
-        if len(self.known) > self.limit:
+        if new and self.held > self.limit:
+            self.held -= size
             self.rows = self.rows[:before]
             for word in new:
                 del self.known[word]

@@ -163,13 +163,16 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     if capped:
         assert target["small"] == small
     assert target[None] >= none or target[None] == 3 * size[None]
-    assert all(abs(taken[s] - target[s]) <= 1 for s in target)
+    assert all(abs(taken[s] - target[s]) <= 31 for s in target)  # half of the longest text
+    assert all(d["words"] == r["size"] for r in plan for d in r["draws"])
     assert sorted(map(str, corpus_mix.plan_mix(docs.repartition(7), weights).collect())) == sorted(map(str, plan))
 
-    mixed = corpus_mix.mix(docs, weights, levels=2)
-    assert mixed.columns == docs.columns
-    words = Counter()
+    named = docs.withColumns({"size": F.lit("theirs"), "draws": F.col("doc_id")})
+    mixed = corpus_mix.mix(named, weights, levels=2)
+    assert mixed.columns == named.columns
+    texts, words = {i: text for i, text, *_ in rows}, Counter()
     for r in mixed.collect():
+        assert (r["text"], r["size"], r["draws"]) == (texts[r["doc_id"]], "theirs", r["doc_id"])
         words[r["source"]] += len(r["text"].split())
     assert words == taken
     assert corpus_mix.mix(no_docs, corpus_mix.cycled_weights(no_docs)).count() == 0
@@ -183,3 +186,42 @@ def test_shards_share_every_quota(spark):
     assert {s: sum(r["blocks"] for r in found if r["source"] == s) for s in "abcd"} == {"a": 700, "b": 300, "c": 24, "d": 0}
     assert all(sum(r["blocks"] for r in found if r["shard"] == k) == 128 for k in range(8))
     assert len({r["blocks"] for r in found if r["source"] == "b"}) > 1
+
+
+def test_thousands_of_small_sources_share_the_shards(spark):
+    rows = [(i, "one two three four", f"site{i % 3000}") for i in range(6000)] + [(6000 + i, "one two three four", "large") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = corpus_mix.cycled_weights(docs, (1.0,)).withColumn("weight", F.when(F.col("source") == "large", 10_000.0).otherwise(1.0))
+    drawn = corpus_mix.plan_mix(docs, weights, levels=3, blocks_per_shard=16).select("source", F.explode("draws").alias("d")).collect()
+    small = Counter(r["d"]["shard"] for r in drawn if r["source"] != "large")
+    assert set(small) == set(range(8)) and max(small.values()) < 2 * min(small.values())
+    quotas = spark.createDataFrame([(f"s{i}", i % 7) for i in range(1200)], "source string, quota long")
+    found = corpus_mix.shard_quotas(quotas, 2, seed=5).groupBy("source").agg(F.sum("blocks").alias("n"), F.min("blocks").alias("least")).collect()
+    assert all(r["n"] == int(r["source"][1:]) % 7 and r["least"] >= 0 for r in found) and len(found) == 1200
+
+
+def test_stages_leave_columns_of_their_own_names_alone(spark):
+    from talkshelf.llm import exact_dedup
+
+    rows = [(1, "the hills", "en", 7, "x"), (2, "the hills", "en", 8, "y"), (3, "...", "en", 9, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score long, kept string")
+    model = language_id.fit(docs)
+    assert {tuple(r) for r in language_id.drop_unidentified(docs, model).collect()} == {rows[0], rows[1]}
+    assert {tuple(r) for r in exact_dedup.drop_duplicates(docs).collect()} == {rows[0], rows[2]}
+
+
+def test_numbers_are_no_letters_and_any_white_space_parts_words(spark):
+    model = language_id.fit(spark.createDataFrame([("der\u00a0hund", "de"), ("the\u2003dog", "en")] * 20, "text string, lang string"))
+    assert set(model.words) == {"der", "hund", "the", "dog"}
+    docs = spark.createDataFrame([("½ ² 12",), ("Ⅷ",), ("the\u00a0dog",)], "text string")
+    assert [r["lang_pred"] for r in language_id.identify(docs.coalesce(1), model).collect()] == ["und", "und", "en"]
+
+
+def test_each_group_is_refitted_until_it_settles(spark):
+    """A group's estimate does not depend on which other groups there are."""
+    rng = random.Random(11)
+    rows = [(i, made_up_prose(rng, rng.randint(10, 30 + 100 * (i % 5))), "en", f"s{i % 5}") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    everyone = {r["doc_id"]: r["distance"] for r in quality_rules.judge(docs).where("source = 's4'").collect()}
+    alone = {r["doc_id"]: r["distance"] for r in quality_rules.judge(docs.where("source = 's4'")).collect()}
+    assert everyone == pytest.approx(alone)
