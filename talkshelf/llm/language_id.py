@@ -8,6 +8,7 @@ the highest total.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,17 +80,18 @@ class LanguageModel:
         return names, np.where(letters, score, 0.0)
 
 
-def fit(labelled: DataFrame, documents_per_language: int = 1500) -> LanguageModel:
+def fit(labelled: DataFrame, documents_per_language: int = 500) -> LanguageModel:
     """Learns from ``labelled(text, lang)``; rows without text or lang teach nothing.
 
     About ``documents_per_language`` rows of every language, chosen by a hash of the
     text, are learned from, with all their words.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.ceil(documents_per_language * 1_000_000 / F.col("rows"))
-    sample = labelled.join(sizes, "lang").where(drawn)
-    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    rows = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    languages = sorted(rows)
+    shares = F.array(*[F.lit(math.ceil(documents_per_language * 1_000_000 / rows[lang])) for lang in languages])
+    share = F.get(shares, F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")).cast("int") - 1)
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share.cast("long"))
     words = sample.select("lang", F.explode(F.split(F.lower("text"), SPACE)).alias("word")).where("word != ''")
     counts = words.groupBy("word").agg(F.array(*[F.count_if(F.col("lang") == lang) for lang in languages]).cast("array<long>").alias("counts"))
     found = counts.orderBy("word").toArrow()
