@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text accepted as a duration once trimmed: optional sign, digits, and
-# optionally a dot followed by digits. Group 1 is the integer part.
-DURATION_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+# What a duration may have around it: spaces and ASCII control characters, such
+# as tabs and line ends, which casts to numbers ignore too.
+_AROUND = r"[\x00-\x20\x7F]*"
+# Text accepted as a duration: optional sign, digits, and optionally a dot
+# followed by digits. Group 1 is the integer part.
+DURATION_PATTERN = rf"^{_AROUND}([+-]?[0-9]+)([.][0-9]+)?{_AROUND}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +31,7 @@ def parse_seconds(c: Column | str) -> Column:
     outside the 32-bit range, exponents, clock notation and empty text give
     null.
     """
-    text = F.trim(_col(c))
+    text = _col(c)
     whole = F.regexp_extract(text, DURATION_PATTERN, 1)
     return F.when(text.rlike(DURATION_PATTERN), whole.try_cast("int"))
 
@@ -54,7 +57,7 @@ def duration_category(c: Column | str) -> Column:
     """
     raw = _col(c)
     seconds = parse_seconds(raw)
-    had_dot = F.regexp_extract(F.trim(raw), DURATION_PATTERN, 2) != F.lit("")
+    had_dot = F.regexp_extract(raw, DURATION_PATTERN, 2) != F.lit("")
     return (
         F.when(raw.isNull(), F.lit("null"))
         .when(seconds.isNull(), F.lit("unparsed"))

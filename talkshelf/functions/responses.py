@@ -8,7 +8,7 @@ parsed value, never guessed from its text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Outcome labels, in the order a response is checked.
@@ -28,8 +28,10 @@ def _parsed(body: Column) -> Column:
     """The body as a variant, or null unless all of it is one JSON value.
 
     Parsing stops after the first value, so the body is put into a list before
-    a mark that only a whole value leaves in its place.
+    a mark that only a whole value leaves in its place. Of repeated member
+    names the last one counts, which Spark has as a setting of the session.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64(body).cast("string")
     both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")))
     return F.when(F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 # Leading or trailing Unicode white space.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
+# A run of letters and decimal digits of any script.
+_WORD = r"[\p{L}\p{Nd}]+"
 # ISO date prefix (yyyy-mm-dd...) and day/month/year dates.
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_DMY_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+_DMY_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 # Separators between speaker names in one ``speakers`` value.
 SPEAKER_SEPARATORS = r", | & "
 
@@ -48,6 +50,12 @@ def normal_tag(c: Column | str) -> Column:
     return F.lower(strip_space(c))
 
 
+def words(c: Column | str) -> Column:
+    """Array of the text's words in lower case, in order; none for null."""
+    found = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(_WORD), 0)
+    return F.transform(found, lambda w: F.lower(w))
+
+
 def speaker_names(c: Column | str) -> Column:
     """Array of speaker names: split at ``, `` and `` & ``, trimmed, no ''."""
     parts = F.split(_col(c), SPEAKER_SEPARATORS)

@@ -194,6 +194,27 @@ def reachable_within(starts: DataFrame, edges: DataFrame, max_hops: int = 3) ->
     return reached.where(F.col("hops") > 0)
 
 
+def playlists(nodes: DataFrame, edges: DataFrame, likers: DataFrame, length: int = 6) -> DataFrame:
+    """``start_id, position, _id``: from every node, always on to the best-liked linked node not yet played.
+
+    ``nodes`` has ``node``, ``edges`` has ``src`` and ``dst``, ``likers`` has ``videoId`` and
+    ``likers`` (none counts as 0; ties go to the smaller id). At most ``length`` - 1 nodes have been
+    played before a step, so a node's ``length`` best-liked links always hold the next one.
+    """
+    liked = edges.join(likers, edges["dst"] == likers["videoId"], "left").select("src", "dst", F.coalesce("likers", F.lit(0)).alias("likers"))
+    best = top_per_group(liked, ["src"], [F.desc("likers"), F.asc("dst")], length)
+    best = cut_lineage(best.groupBy("src").agg(F.array_sort(F.collect_list(F.struct("rank", "dst"))).alias("links")))
+    played = nodes.select(F.array("node").alias("played"))
+    for _ in range(length - 1):
+        # Most playlists soon pass the same few nodes: their rows are split by Spark, as the other side has one row a node.
+        step = played.join(best, F.element_at("played", -1) == best["src"], "left")
+        following = F.get(F.filter("links", lambda link: ~F.array_contains("played", link["dst"])), F.lit(0))["dst"]
+        # A playlist that has ended looks for its last node again and finds nothing new.
+        played = step.select(F.when(following.isNotNull(), F.array_append("played", following)).otherwise(F.col("played")).alias("played"))
+    return played.select(F.get("played", F.lit(0)).alias("start_id"), F.posexplode("played").alias("pos", "_id")).select(
+        "start_id", (F.col("pos") + 1).alias("position"), "_id")
+
+
 def two_hop_suggestions(edges: DataFrame, k: int = 6) -> DataFrame:
     """Per node ``a``: up to ``k`` nodes two links away that ``a`` does not link to.
 

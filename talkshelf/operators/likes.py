@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talkshelf.operators.ranking import running_total
 from talkshelf.sources.storage import cut_lineage
 
 PAIR = ["videoId", "userId"]
@@ -80,6 +81,19 @@ def duplicate_delivery_flips(toggles: DataFrame) -> DataFrame:
     )
 
 
+def likers_at_each_toggle(toggles: DataFrame) -> DataFrame:
+    """Every confirmed event once, with ``liked`` and ``likers`` right after it.
+
+    Events count in the order of ``ts``, then ``event_id``, however late they
+    arrived. ``liked``: whether the user likes the talk then; ``likers``: how many users do.
+    """
+    order = ["ts", "event_id"]
+    events = confirmed(toggles).select("event_id", "ts", *PAIR).dropDuplicates(["event_id"])
+    counted = running_total(events, PAIR, order, F.lit(1), "_taps")
+    judged = counted.withColumn("liked", F.col("_taps") % 2 == 1).drop("_taps")
+    return running_total(judged, ["videoId"], order, F.when(F.col("liked"), 1).otherwise(-1), "likers")
+
+
 def like_counts(liked: DataFrame) -> DataFrame:
     """Users currently liking each talk (``likers``), from liked pairs."""
     return liked.groupBy("videoId").agg(F.count(F.lit(1)).alias("likers"))

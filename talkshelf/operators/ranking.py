@@ -82,6 +82,24 @@ def ordered_positions(
     return placed.select(*cols, position.cast("int").alias(name))
 
 
+def running_total(df: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over the group's rows up to and including this one.
+
+    ``order`` must make the order total within a group. As for
+    :func:`ordered_positions`, a hot group is spread over range partitions; only one
+    row per (partition, group) crosses them.
+    """
+    keys = [*group, *order]
+    ranged = df.withColumn("_value", value).repartitionByRange(_partitions(df), *keys)
+    ranged = cut_lineage(ranged.withColumn("_part", F.spark_partition_id()))
+    sums = ranged.groupBy("_part", *group).agg(F.sum("_value").alias("_sum"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("_part", *group, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    upto = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.withColumn("_upto", F.sum("_value").over(upto)).join(starts, ["_part", *group])
+    return within.select(*df.columns, (F.col("_start") + F.col("_upto")).alias(name))
+
+
 def top_per_group(
     df: DataFrame,
     group: Sequence[str],

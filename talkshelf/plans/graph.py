@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.operators import graph as G
+from talkshelf.operators.likes import apply_like_toggles, like_counts
 from talkshelf.sources.tables import read_table
 
 
@@ -44,6 +45,12 @@ def two_hop_suggestions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.two_hop_suggestions(edges, k=6)
 
 
+def create_playlists_job(spark: SparkSession, source_dir: str, length: int = 6) -> DataFrame:
+    """For each talk, what plays when the viewer starts there and goes on to the best-liked linked talk."""
+    nodes, edges = _graph(spark, source_dir)
+    return G.playlists(nodes, edges, like_counts(apply_like_toggles(read_table(spark, source_dir, "like_toggles"))), length)
+
+
 GRAPH_EDGES_SQL = """
 SELECT DISTINCT id AS src, related_id AS dst FROM related_videos
 WHERE id <> related_id AND id IN (SELECT id FROM talks WHERE id IS NOT NULL)
@@ -70,3 +77,18 @@ p AS (SELECT a.src AS a, b.dst AS c, count(*) AS paths FROM e a JOIN e b ON a.ds
 r AS (SELECT a, c, paths, row_number() OVER (PARTITION BY a ORDER BY paths DESC, c) AS rank FROM p)
 SELECT a AS _id, CAST(rank AS INTEGER) AS rank, c AS suggested_id, paths FROM r WHERE rank <= 6
 """
+
+PLAYLISTS_SQL = f"""
+WITH RECURSIVE e AS ({GRAPH_EDGES_SQL}),
+p AS (SELECT videoId FROM like_toggles WHERE ok GROUP BY videoId, userId HAVING count(*) % 2 = 1),
+l AS (SELECT videoId, count(*) AS likers FROM p GROUP BY videoId),
+r AS (SELECT src, dst, row_number() OVER (PARTITION BY src ORDER BY coalesce(likers, 0) DESC, dst) AS place
+      FROM e LEFT JOIN l ON dst = videoId),
+walk(played, last) AS (
+  SELECT DISTINCT [id], id FROM talks WHERE id IS NOT NULL
+  UNION ALL
+  SELECT list_append(played, following), following FROM (
+    SELECT played, arg_min(dst, place) AS following FROM walk JOIN r ON last = src
+    WHERE NOT list_contains(played, dst) AND len(played) < 6 GROUP BY played))
+SELECT played[1] AS start_id, len(played)::INTEGER AS position, last AS _id FROM walk
+"""

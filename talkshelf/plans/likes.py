@@ -214,3 +214,16 @@ n AS (SELECT *, row_number() OVER w AS k, lead(ts) OVER w AS liked_until FROM e
       WINDOW w AS (PARTITION BY videoId, userId ORDER BY ts, event_id))
 SELECT videoId, userId, CAST((k + 1) // 2 AS INTEGER) AS period, ts AS liked_from, liked_until FROM n WHERE k % 2 = 1
 """
+
+
+def likers_at_each_toggle_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every confirmed toggle with the number of users who liked the talk right after it."""
+    return L.likers_at_each_toggle(_toggles(spark, source_dir)).select("event_id", "ts", "videoId", "userId", "liked", "likers")
+
+
+LIKERS_AT_EACH_TOGGLE_SQL = """
+WITH e AS (SELECT DISTINCT event_id, ts, videoId, userId FROM like_toggles WHERE ok),
+     l AS (SELECT *, row_number() OVER (PARTITION BY videoId, userId ORDER BY ts, event_id) % 2 = 1 AS liked FROM e)
+SELECT event_id, ts, videoId, userId, liked,
+       sum(CASE WHEN liked THEN 1 ELSE -1 END) OVER (PARTITION BY videoId ORDER BY ts, event_id)::BIGINT AS likers FROM l
+"""

@@ -89,6 +89,12 @@ def search_by_tag_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("request_id", "rank", "_id", *SEARCH_FIELDS)
 
 
+def search_talks_by_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every tag request read as freely typed text and answered from the archive, one page each."""
+    requests = read_table(spark, source_dir, "tag_requests").select("request_id", F.col("tag").alias("query"), "page", "doc_per_page")
+    return Q.search_by_text(read_table(spark, source_dir, "archive_later"), requests)
+
+
 def watch_next_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every watch-next request answered against the catalog, one page each."""
     requests = read_table(spark, source_dir, "next_requests").select("request_id", "idx", "page", "doc_per_page")

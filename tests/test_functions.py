@@ -103,3 +103,17 @@ def test_decoded_cards(spark):
     assert got == [
         ("ok", 0, "1", "", "", "", "", ["u1"], ["a", "null", "a"]), ("ok", 1, "", "", "", "", "", [], []),
         ("bad_format", *[None] * 8), ("empty", *[None] * 8)]
+
+
+def test_white_space_and_line_ends_around_values(spark):
+    """Tabs and line ends may stand around a duration, but not after a date."""
+    rows = spark.createDataFrame([("754\n",), ("\t754\r\n",), ("7\t54",)], "d string")
+    assert [r[0] for r in rows.select(parse_seconds("d")).collect()] == [754, 754, None]
+    dates = spark.createDataFrame([("01/02/2020",), ("01/02/2020\n",)], "d string")
+    assert [r[0] for r in dates.select(publish_month("d")).collect()] == ["2020-02", None]
+
+
+def test_the_last_of_repeated_members_counts(spark):
+    bodies = [(1, 200, '[{"_id":"a","_id":"b"}]'), (2, 200, '{"suggestions":[],"suggestions":[{"_id":"c"}]}')]
+    found = decode_responses(spark.createDataFrame(bodies, "request_id int, status int, body string")).collect()
+    assert {(r["request_id"], r["outcome"], r["_id"]) for r in found} == {(1, "ok", "b"), (2, "ok", "c")}
