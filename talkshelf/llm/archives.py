@@ -5,19 +5,23 @@ headers; each record is one header line and as many bytes as the line declares.
 Converted records get the identifier, timestamp, type and digests that WARC
 asks for. Records whose payload was stored before become revisits that refer to
 the first one. Files are read and written through Spark, so they may lie in any
-store it reaches, plain or gzip-compressed.
+store it reaches, plain or gzip-compressed (named ``.gz``). They are parsed while
+they are read: a task holds some records at a time, never a whole archive.
 """
 
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +32,6 @@ PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 2000
 
 
-def _open(content: bytes) -> BinaryIO:
-    raw = io.BytesIO(content)
-    return io.BufferedReader(gzip.GzipFile(fileobj=raw)) if content[:2] == b"\x1f\x8b" else raw
-
-
 def _next_line(stream: BinaryIO) -> bytes:
     """The next line that is not blank, or nothing at the end."""
     while line := stream.readline():
@@ -87,24 +86,72 @@ def _http(block: bytes) -> tuple[bytes | None, bytes]:
     return head + gap, body
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path).select("content")
+class _Feed(io.RawIOBase):
+    """A file made of the chunks that an iterator gives."""
+
+    def __init__(self, chunks: Iterator[memoryview]) -> None:
+        self.chunks, self.rest = chunks, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
 
+    def readinto(self, buffer: memoryview) -> int:
+        while not len(self.rest):
+            chunk = next(self.chunks, None)
+            if chunk is None:
+                return 0
+            self.rest = chunk
+        n = min(len(buffer), len(self.rest))
+        buffer[:n], self.rest = self.rest[:n], self.rest[n:]
+        return n
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, line`` of all files in ``path``, those of a file together and in order.
+
+    A compressed file is read by one task. Others may be read in several
+    ranges at once, which are then brought back together, sorted on disk.
+    """
+    found = spark.read.option("lineSep", "\n").text(path).select(
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line"),
+        F.endswith(F.col("_metadata.file_name"), F.lit(".gz")).alias("packed"), F.col("_metadata.file_block_start").alias("start"))
+    plain = found.where("NOT packed").withColumn("row", F.monotonically_increasing_id())
+    plain = plain.repartition("file").sortWithinPartitions("file", "start", "row")
+    return found.where("packed").select("file", "line").unionByName(plain.select("file", "line"))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, memoryview]]:
+    """File and bytes of every run of lines that belong to one file."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        file = batch.column(0).to_numpy()
+        # Large offsets: the lines of a batch may take more than 2 GB.
+        nothing, end = (pa.scalar(s, pa.large_binary()) for s in (b"", b"\n"))
+        lines = pc.binary_join_element_wise(batch.column(1).cast(pa.large_binary()), nothing, end)
+        _, offsets, data = lines.buffers()
+        offsets, data = np.frombuffer(offsets, np.int64)[lines.offset:], memoryview(data).cast("B")
+        cuts = [0, *(np.flatnonzero(np.diff(file)) + 1).tolist(), len(file)]
+        for lo, hi in zip(cuts, cuts[1:]):
+            yield int(file[lo]), data[offsets[lo]:offsets[hi]]
+
+
+def _parsed(lines: DataFrame, schema: pa.Schema, spark_schema: str, rows) -> DataFrame:
+    def batch_of(some: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), schema.types)], schema.names)
 
-def _parsed(files: DataFrame, schema: pa.Schema, spark_schema: str, rows) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                some, size = [], 0
-                for row in rows(_open(content.as_py())):
-                    some.append(row)
-                    size += len(row[-1])
-                    if size > 4 << 20:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), schema.types)], schema.names)
-                        some, size = [], 0
-                if some:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), schema.types)], schema.names)
-    return files.mapInArrow(run, spark_schema)
+        some, size = [], 0
+        for _, chunks in groupby(_chunks(batches), itemgetter(0)):
+            for row in rows(io.BufferedReader(_Feed(map(itemgetter(1), chunks)), 1 << 16)):
+                some.append(row)
+                size += len(row[-1])
+                if size > 4 << 20:
+                    yield batch_of(some)
+                    some, size = [], 0
+        if some:
+            yield batch_of(some)
+    return lines.mapInArrow(run, spark_schema)
 
 
 _ARC = pa.schema([("url", pa.string()), ("ip", pa.string()), ("date", pa.string()), ("mime", pa.string()),
@@ -120,7 +167,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
             yield (fields.get("url"), fields.get("ip-address"), fields.get("archive-date"), fields.get("content-type"),
                    digest, head, payload)
 
-    return _parsed(_files(spark, path), _ARC, "url string, ip string, date string, mime string, digest string, "
+    return _parsed(_lines(spark, path), _ARC, "url string, ip string, date string, mime string, digest string, "
                    "head binary, payload binary", rows)
 
 
@@ -202,5 +249,5 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             yield (fields.get("warc-record-id"), kind, fields.get("warc-target-uri"), fields.get("warc-date"), digest, size,
                    fields.get("warc-refers-to"), head, payload)
 
-    return _parsed(_files(spark, path), _WARC, "record_id string, record_type string, url string, date string, "
+    return _parsed(_lines(spark, path), _WARC, "record_id string, record_type string, url string, date string, "
                    "payload_digest string, payload_bytes long, refers_to string, head binary, payload binary", rows)
