@@ -13,10 +13,12 @@ import html
 import re
 from html.entities import html5
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.llm.components import connected_components
+from talkshelf.llm.skew import join_lookup
 from talkshelf.llm.storage import stored
 from talkshelf.sources.tables import read_table
 
@@ -95,6 +97,10 @@ def link_target(url: str | None, base: str, link: str) -> str | None:
     return resolved(resolved(url, unescaped(base)) or url, unescaped(link))
 
 
+def _link_targets(urls: pa.Array, bases: pa.Array, links: pa.Array) -> pa.Array:
+    return pa.array(map(link_target, urls.to_pylist(), bases.to_pylist(), links.to_pylist()), pa.string())
+
+
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``url, target`` for the canonical link and the refresh redirect of every page.
 
@@ -103,24 +109,26 @@ def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     markup = F.coalesce(F.col(html_col), F.lit(""))
     found = F.array(F.regexp_extract(markup, CANONICAL, 1), F.regexp_extract(markup, REFRESH, 1))
     links = pages.select(F.col(url_col).alias("url"), markup.alias("markup"), F.explode(found).alias("link")).where("link != ''")
-    target = F.udf(link_target, "string", useArrow=False)("url", F.regexp_extract("markup", BASE, 1), "link")
+    target = F.arrow_udf(_link_targets, "string")("url", F.regexp_extract("markup", BASE, 1), "link")
     return links.select("url", target.alias("target"))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Adds ``rule`` and ``ruled``, the longest rule that fits ``host`` and ``path`` and its verdict, or nulls.
 
-    Rules are looked up once per distinct host, by each of its parent domains.
-    Of equal rules an allowing one wins.
+    Rules are looked up once per distinct host, by each of its parent domains;
+    a host with very many URLs does not gather them in one task. Of equal rules
+    an allowing one wins.
     """
+    hosts = stored(urls.groupBy("host").agg(F.count(F.lit(1)).alias("_rows")), "hosts")
     parts = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    hosts = urls.select("host").distinct().select("host", F.explode(parents).alias("_parent"))
     r = rules.select(F.lower("host").alias("_parent"), F.col("path").alias("start"), "verdict").where("_parent != ''")
     rule = F.concat("_parent", "start")
-    fits = hosts.join(r, "_parent").groupBy(F.col("host").alias("_host")).agg(F.sort_array(F.collect_set(F.struct(
-        (-F.length(rule)).alias("order"), "verdict", rule.alias("rule"), "start"))).alias("_fits"))
-    joined = urls.join(fits, urls["host"] == fits["_host"], "left")
+    found = F.struct((-F.length(rule)).alias("order"), "verdict", rule.alias("rule"), "start")
+    fits = (hosts.select("host", "_rows", F.explode(parents).alias("_parent")).join(r, "_parent", "left")
+            .groupBy("host").agg(F.first("_rows").alias("_rows"), F.sort_array(F.collect_set(F.when(rule.isNotNull(), found))).alias("_fits")))
+    joined = join_lookup(urls, fits, "host", hosts.agg(F.sum("_rows")).first()[0] or 0)
     best = F.get(F.filter("_fits", lambda f: F.startswith(F.col("path"), f["start"])), F.lit(0))
     return joined.withColumn("_best", best).select(*urls.columns, F.col("_best.rule").alias("rule"), F.col("_best.verdict").alias("ruled"))
 

@@ -135,3 +135,13 @@ def test_connected_components(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
     want = {i: 0 for i in range(61)} | {i: 100 for i in range(100, 160)} | {200: 200, 201: 200}
     assert {r["node"]: r["component"] for r in found.collect()} == want
+
+
+def test_components_with_very_popular_nodes(spark):
+    """Hubs with the smallest, a middle and the largest id, next to many small groups."""
+    edges = [(hub, i) for hub, ids in ((0, range(1, 3000)), (5000, range(3500, 6500)), (20_000, range(7000, 9000))) for i in ids if i != hub]
+    edges += [(i, i + 1) for i in range(10_000, 14_000, 2)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    want = {i: 0 for i in range(3000)} | {i: 3500 for i in range(3500, 6500)} | {i: 7000 for i in [*range(7000, 9000), 20_000]}
+    want |= {i: i - i % 2 for i in range(10_000, 14_000)}
+    assert sorted((r["node"], r["component"]) for r in found.collect()) == sorted(want.items())

@@ -58,6 +58,22 @@ def test_small_payloads_can_stay_whole(spark, tmp_path):
     assert sorted(kinds) == [("response", 0), ("response", 0), ("response", 10), ("response", len(PAGES[3][2])), ("response", 300_000), ("revisit", 10)]
 
 
+def test_archives_read_in_ranges_stay_in_order(spark, tmp_path):
+    """Records of several plain and compressed files that are longer and shorter than a range."""
+    pages = [(n, f"http://a.example/{n}", bytes(range(256)) * (n % 40) + b"\n" * (n % 3) + b"\r\n\r\n%d" % n) for n in range(300)]
+    (tmp_path / "a.arc").write_bytes(arc(1, pages[:150]))
+    (tmp_path / "b.arc").write_bytes(arc(2, pages[150:200]))
+    (tmp_path / "c.arc.gz").write_bytes(gzip.compress(arc(1, pages[200:250])) + gzip.compress(b"\n"))
+    (tmp_path / "d.arc.gz").write_bytes(gzip.compress(arc(2, pages[250:])))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = archives.read_arc(spark, str(tmp_path)).select("url", "payload").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["url"], bytes(r["payload"])) for r in found) == sorted((url, payload) for _, url, payload in pages)
+
+
 def test_archives_that_are_cut_short_are_refused():
     whole = arc(1, PAGES[:1])
     assert len(list(archives.arc_records(io.BytesIO(whole)))) == 1
@@ -87,6 +103,12 @@ def test_longest_rule_decides(spark):
         ("", "", None, "allow"), ("a.com", "", None, "allow")]
 
 
+def test_rules_reach_hosts_with_few_and_with_many_urls(spark):
+    urls = [f"http://big.net/{'es' if i % 2 else 'x'}/{i}" for i in range(3000)] + [f"http://h{i}.net/es/" for i in range(1500)]
+    verdicts = [v for *_, v in judged(spark, urls)]
+    assert verdicts == ["block" if i % 2 or i >= 3000 else "allow" for i in range(4500)]
+
+
 def test_aliases_share_a_decision_and_allowing_wins(spark):
     urls = ["http://a.org/1", "http://b.org/2", "http://c.org/3", "http://d.org/4", "http://e.org/5"]
     links = [("http://a.org/1", "http://b.org/2"), ("http://b.org/2", "http://x.net/es/"),
