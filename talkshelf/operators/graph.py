@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkshelf.operators.links import talk_keys
-from talkshelf.operators.ranking import top_per_group
+from talkshelf.operators.ranking import ordered_positions, top_per_group
 from talkshelf.sources.storage import cut_lineage
 
 CHECKPOINT_EVERY = 5
@@ -228,3 +228,41 @@ def two_hop_suggestions(edges: DataFrame, k: int = 6) -> DataFrame:
     counted = fresh.groupBy("a", "c").agg(F.count(F.lit(1)).alias("paths"))
     ranked = top_per_group(counted, ["a"], [F.col("paths").desc(), F.col("c").asc()], k)
     return ranked.select(F.col("a").alias("_id"), F.col("rank").cast("int"), F.col("c").alias("suggested_id"), "paths")
+
+
+def nearest_marked(marked: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+    """For every node, the ``k`` marked nodes that links lead to in the fewest ``hops``; ties go by id.
+
+    ``marked`` has one column ``node``; a marked node is nearest to itself. Each
+    round hands what a node has just found to the nodes that link to it. A target
+    among a node's ``k`` nearest is also among those of the next node on the way
+    there, so no node ever keeps more than ``k``, however rare marked nodes are.
+    """
+    front = cut_lineage(marked.select("node", F.col("node").alias("target"), F.lit(0).alias("hops")))
+    found, hops = front, 0
+    while not front.isEmpty():
+        hops += 1
+        reached = front.join(edges, front["node"] == edges["dst"]).select(F.col("src").alias("node"), "target").distinct()
+        new = reached.join(found, ["node", "target"], "left_anti")
+        held = found.groupBy("node").agg(F.count(F.lit(1)).alias("_held"))
+        first = top_per_group(new, ["node"], [F.col("target").asc()], k, "_place").join(held, "node", "left")
+        room = F.col("_place") + F.coalesce("_held", F.lit(0)) <= k
+        front = cut_lineage(first.where(room).select("node", "target", F.lit(hops).alias("hops")))
+        found = found.unionByName(front)
+        if hops % CHECKPOINT_EVERY == 0:
+            found = cut_lineage(found)
+    return found
+
+
+def complete_links(marked: DataFrame, edges: DataFrame, page_size: int = 6) -> DataFrame:
+    """For each marked node, the other marked nodes it reaches, nearest first: a full page, and all direct links.
+
+    Returns ``node``, ``rank``, ``target`` and ``hops``. Links may lead through unmarked nodes.
+    """
+    inside = edges.join(marked, edges["src"] == marked["node"], "left_semi")
+    inside = inside.join(marked, inside["dst"] == marked["node"], "left_semi")
+    direct = inside.select(F.col("src").alias("node"), F.col("dst").alias("target"), F.lit(1).alias("hops"))
+    # One more than a page, as every marked node also finds itself.
+    further = nearest_marked(marked, edges, page_size + 1).where("hops > 1").join(marked, "node", "left_semi")
+    ranked = ordered_positions(direct.unionByName(further), ["node"], ["hops", "target"])
+    return ranked.where((F.col("rank") <= page_size) | (F.col("hops") == 1)).select("node", "rank", "target", "hops")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.operators import graph as G
 from talkshelf.operators.likes import apply_like_toggles, like_counts
+from talkshelf.operators.shape import collect_tags, filter_all_tags
+from talkshelf.plans.catalog import DEFAULT_TOPIC
+from talkshelf.sources.storage import cut_lineage
 from talkshelf.sources.tables import read_table
 
 
@@ -51,6 +56,16 @@ def create_playlists_job(spark: SparkSession, source_dir: str, length: int = 6)
     return G.playlists(nodes, edges, like_counts(apply_like_toggles(read_table(spark, source_dir, "like_toggles"))), length)
 
 
+def complete_topic_links_job(spark: SparkSession, source_dir: str, required: Iterable[str] = DEFAULT_TOPIC,
+                             page_size: int = 6) -> DataFrame:
+    """For each talk of a topic, a full page of talks of the topic that its links lead to."""
+    nodes, edges = _graph(spark, source_dir)
+    tags = collect_tags(read_table(spark, source_dir, "talk_tags"))
+    topic = filter_all_tags(tags, required).join(nodes, F.col("id") == F.col("node"), "left_semi").select(F.col("id").alias("node"))
+    found = G.complete_links(cut_lineage(topic), cut_lineage(edges), page_size)
+    return found.select(F.col("node").alias("_id"), "rank", F.col("target").alias("suggested_id"), "hops")
+
+
 GRAPH_EDGES_SQL = """
 SELECT DISTINCT id AS src, related_id AS dst FROM related_videos
 WHERE id <> related_id AND id IN (SELECT id FROM talks WHERE id IS NOT NULL)

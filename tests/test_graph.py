@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from compare import duck_for
-from talkshelf.operators.graph import connected_components, pagerank
+from talkshelf.operators.graph import complete_links, connected_components, pagerank
 from talkshelf.plans import graph
 
 
@@ -68,3 +68,32 @@ def test_unfinished_rounds_are_an_error(spark):
         connected_components(nodes, chain, max_rounds=1)
     with pytest.raises(RuntimeError):
         pagerank(nodes, chain, max_rounds=1)
+
+
+@pytest.mark.parametrize("page_size", [1, 6])
+def test_topic_links_match_breadth_first_search(spark, odd_dir, page_size):
+    con = duck_for(odd_dir)
+    nodes, edges = _graph(con)
+    carried = con.execute("SELECT id, tag FROM talk_tags WHERE tag IN ('music', 'performance')").fetchall()
+    topic = {n for n in nodes if {(n, "music"), (n, "performance")} <= set(carried)}
+    after = {}
+    for s, d in edges:
+        after.setdefault(s, []).append(d)
+    want = set()
+    for start in topic:
+        hops, front = {start: 0}, [start]
+        while front:
+            reached = {d for n in front for d in after.get(n, [])} - hops.keys()
+            hops.update(dict.fromkeys(reached, hops[front[0]] + 1))
+            front = list(reached)
+        order = sorted((h, n) for n, h in hops.items() if n in topic and n != start)
+        want |= {(start, i, n, h) for i, (h, n) in enumerate(order, 1) if i <= page_size or h == 1}
+    got = list(map(tuple, graph.complete_topic_links_job(spark, odd_dir, page_size=page_size).collect()))
+    assert want and len(got) == len(want) and set(got) == want
+
+
+def test_nearest_marked_follows_a_long_chain(spark):
+    edges = spark.createDataFrame([(f"{i:02}", f"{i + 1:02}") for i in range(13)], "src string, dst string")
+    marked = spark.createDataFrame([("00",), ("07",), ("13",)], "node string")
+    got = complete_links(marked, edges).collect()
+    assert set(map(tuple, got)) == {("00", 1, "07", 7), ("00", 2, "13", 13), ("07", 1, "13", 6)}

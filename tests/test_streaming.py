@@ -11,6 +11,7 @@ from compare import assert_same
 from compare import duck_for
 from talkshelf.plans.likes import LIKED_PAIRS_SQL
 from talkshelf.streaming import likes as S
+from talkshelf.streaming import taps
 
 PAIR_COUNTS_SQL = """
 WITH p AS (SELECT videoId, userId, count(*) % 2 AS odd FROM like_toggles WHERE ok GROUP BY videoId, userId)
@@ -94,3 +95,30 @@ def test_dedupe_within_counts_a_repeated_delivery_once(spark):
     deduped = S.stream_like_state(spark, f"{work}/log", f"{work}/dedup", dedupe_within="1 hour")
     assert {(r["videoId"], r["liked"]) for r in raw.collect()} == {("a", False), ("b", True)}
     assert {(r["videoId"], r["liked"]) for r in deduped.collect()} == {("a", True), ("b", True)}
+
+
+def test_sessions_and_rising_talks_survive_a_restart(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="run-taps-")
+    files = _split(spark, odd_dir, f"{work}/all", 4)
+    incoming = f"{work}/incoming"
+    os.makedirs(incoming)
+    talks = spark.read.parquet(f"{odd_dir}/talks.parquet")
+    # The second half holds repeated deliveries and taps that fall between earlier ones.
+    for part in (files[:2], files[2:]):
+        for f in part:
+            os.link(f, os.path.join(incoming, os.path.basename(f)))
+        sessions = taps.stream_sessions(spark, incoming, f"{work}/sessions", max_files_per_trigger=1)
+        rising = taps.stream_rising_talks(spark, incoming, talks, f"{work}/rising", max_files_per_trigger=1)
+    con = duck_for(odd_dir)
+    assert_same(sessions, con, taps.SESSIONS_SQL)
+    assert_same(rising, con, taps.RISING_TALKS_SQL)
+
+
+def test_sessions_cross_midnight_and_end_after_half_an_hour(spark):
+    import datetime as dt
+
+    start = dt.datetime(2025, 1, 1, 23, 50)
+    minutes = [0, 20, 49, 79, 79]  # the fourth comes exactly 30 minutes after the third
+    rows = [(i, start + dt.timedelta(minutes=m), str(i % 2), "u") for i, m in enumerate(minutes)]
+    got = taps.sessions(spark.createDataFrame(rows, taps.TAP_SCHEMA)).orderBy("first_tap").collect()
+    assert [(r["taps"], r["talks"]) for r in got] == [(3, 2), (2, 2)]
