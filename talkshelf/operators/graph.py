@@ -175,7 +175,7 @@ def reachable_within(starts: DataFrame, edges: DataFrame, max_hops: int = 3) ->
 
     Breadth-first: each hop joins the new frontier with the edges on the
     frontier node and drops nodes already reached, so a node is expanded at
-    most once per start.
+    most once per start. Each hop is stored in the shared checkpoint folder.
     """
     starts = starts.select("start").distinct()
     reached = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("hops"))
@@ -188,7 +188,7 @@ def reachable_within(starts: DataFrame, edges: DataFrame, max_hops: int = 3) ->
             .join(reached.select("start", "node"), ["start", "node"], "left_anti")
             .withColumn("hops", F.lit(hop))
         )
-        step = step.persist(StorageLevel.MEMORY_AND_DISK)
+        step = cut_lineage(step)
         reached = reached.unionByName(step)
         frontier = step
     return reached.where(F.col("hops") > 0)

@@ -67,7 +67,7 @@ def _tag_pages(e: Extracts, requests: DataFrame) -> DataFrame:
     return Q.answered_pages(requests, "tag", pairs.select(F.col("tag").alias("_group"), F.col("id").alias("_id")).distinct())
 
 
-def _next_pages(e: Extracts, requests: DataFrame) -> DataFrame:
+def next_pages(e: Extracts, requests: DataFrame) -> DataFrame:
     """The linked talks on each watch-next request's page."""
     edges, keys = valid_edges(e.related, e.talks), talk_keys(e.talks)
     links = edges.join(keys, edges["id"] == keys["_key"], "left_semi")
@@ -99,7 +99,7 @@ def watch_next_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every watch-next request answered against the catalog, one page each."""
     requests = read_table(spark, source_dir, "next_requests").select("request_id", "idx", "page", "doc_per_page")
     e = read_extracts(spark, source_dir)
-    hits = _next_pages(e, requests)
+    hits = next_pages(e, requests)
     found = hits.join(Q.one_row_per_id(_page_documents(e, hits), NEXT_FIELDS), "_id")
     return found.select("request_id", "rank", "_id", *NEXT_FIELDS)
 
@@ -143,7 +143,7 @@ def watch_next_cards_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Watch-next requests answered as cards with the viewer's like flag."""
     requests = read_table(spark, source_dir, "next_requests").select("request_id", "user_id", "idx", "page", "doc_per_page")
     e = read_extracts(spark, source_dir)
-    return _cards(spark, source_dir, e, _next_pages(e, requests), with_phrases=False)
+    return _cards(spark, source_dir, e, next_pages(e, requests), with_phrases=False)
 
 
 def talk_cards_job(spark: SparkSession, source_dir: str) -> DataFrame:

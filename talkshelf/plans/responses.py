@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.functions.responses import decode_cards, decode_responses, response_outcome
-from talkshelf.operators.lookup import watch_next
-from talkshelf.plans.catalog import build_catalog
-from talkshelf.plans.lookups import WATCH_NEXT_SQL
+from talkshelf.plans.lookups import WATCH_NEXT_SQL, next_pages
 from talkshelf.sources.tables import read_extracts, read_table
 
 
@@ -69,10 +67,8 @@ def reconcile(decoded: DataFrame, requests: DataFrame, expected: DataFrame) -> D
 
 def reconcile_watch_next_responses_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Service answers compared with the catalog's own watch-next pages."""
-    e = read_extracts(spark, source_dir)
-    catalog = build_catalog(e.talks, e.details, e.tags, e.related)
     requests = read_table(spark, source_dir, "next_requests").select("request_id", "idx", "page", "doc_per_page")
-    expected = watch_next(catalog, requests, []).select("request_id", "_id")
+    expected = next_pages(read_extracts(spark, source_dir), requests)
     decoded = decode_responses(read_table(spark, source_dir, "api_responses"))
     return reconcile(decoded, requests, expected)
 
