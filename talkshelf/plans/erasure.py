@@ -40,7 +40,8 @@ def erase_users(tables: dict[str, DataFrame], users: DataFrame) -> dict[str, Dat
     kept = {name: tables[name].join(users, tables[name][column] == users["user_id"], "left_anti")
             for name, column in USER_COLUMNS.items()}
     asked = tables["next_requests"].join(users, "user_id", "left_semi").select("request_id").distinct()
-    answers = tables["api_responses"].join(asked, "request_id", "left_anti")
+    answers = tables["api_responses"]
+    answers = answers.join(asked, "request_id", "left_anti").select(*answers.columns)
     return kept | {"api_responses": without_named(answers, users)}
 
 
