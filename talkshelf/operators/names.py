@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talkshelf.operators.ranking import spread
+
 #: Characters from which letters are deleted: 301 texts a name for two edits. Longer names are compared whole.
 BEGINNING = 24
 
@@ -34,12 +36,15 @@ def near_names(names: DataFrame, most: int = 2, name: str = "name") -> DataFrame
     An edit inserts, deletes or replaces one character; case does not count. Nulls are left out.
     """
     lowered = names.select(F.col(name).alias("name")).where("name IS NOT NULL").distinct().withColumn("low", F.lower("name"))
+    # Names are few megabytes, which Spark would merge into few tasks, but each makes hundreds of texts.
+    lowered = spread(lowered, "low")
     texts = F.transform(_without_letters(F.substring("low", 1, BEGINNING), most), lambda t: F.xxhash64(t))
-    keyed = lowered.select("name", "low", F.explode(F.array_distinct(texts)).alias("key"))
-    a = keyed.select("key", F.col("name").alias("name_a"), F.col("low").alias("low_a"))
-    b = keyed.select("key", F.col("name").alias("name_b"), F.col("low").alias("low_b"))
-    met = a.join(b, "key").where((F.col("name_a") < F.col("name_b"))
-                                 & (F.abs(F.length("low_a") - F.length("low_b")) <= most))
+    keyed = lowered.select("name", F.explode(F.array_distinct(texts)).alias("key"))
+    a, b = (keyed.select("key", F.col("name").alias(side)) for side in ("name_a", "name_b"))
+    # A name stands under hundreds of keys, which Spark's estimate of the size leaves out: without the hint it may
+    # broadcast them all.
+    met = a.join(b.hint("merge"), "key").where("name_a < name_b")
+    near = F.abs(F.length(F.lower("name_a")) - F.length(F.lower("name_b"))) <= most
     # Unlike names are dropped before the shuffle that removes repeated pairs.
-    pairs = met.withColumn("edits", F.levenshtein("low_a", "low_b", most)).where("edits >= 0")
+    pairs = met.where(near).withColumn("edits", F.levenshtein(F.lower("name_a"), F.lower("name_b"), most)).where("edits >= 0")
     return pairs.select("name_a", "name_b", "edits").distinct()

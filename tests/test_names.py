@@ -49,3 +49,10 @@ def test_speakers_with_their_talks(spark, odd_dir):
     want = {(a, b, n, len(named[a]), len(named[b])) for a, b, n in _brute(named, 2)}
     got = list(map(tuple, speaker_name_variants_job(spark, odd_dir).collect()))
     assert len(got) == len(want) and set(got) == want
+
+
+def test_texts_of_names_are_never_broadcast(spark):
+    rows = spark.createDataFrame([("Ann Lee",), ("Anne Lee",)], "name string")
+    pairs = near_names(rows)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert list(map(tuple, pairs.collect())) == [("Ann Lee", "Anne Lee", 1)]
