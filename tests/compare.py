@@ -51,7 +51,7 @@ def assert_same(df: DataFrame, con, sql: str, places: int = 9) -> None:
 
 TABLES = (
     "talks", "talk_details", "talk_tags", "related_videos", "like_toggles",
-    "tag_requests", "next_requests", "api_responses", "talk_analysis", "archive_earlier", "archive_later",
+    "tag_requests", "next_requests", "api_responses", "talk_analysis", "archive_earlier", "archive_later", "archive_likes",
 )
 
 
