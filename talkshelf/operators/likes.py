@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talkshelf.operators.ranking import running_total
+from talkshelf.operators.ranking import running_total, spread
 from talkshelf.sources.storage import cut_lineage
 
 PAIR = ["videoId", "userId"]
@@ -69,7 +69,9 @@ def duplicate_delivery_flips(toggles: DataFrame) -> DataFrame:
     ``liked_raw`` counts every row, ``liked_deduped`` each event once, and
     ``extra_deliveries`` is the number of repeated rows.
     """
-    per_event = confirmed(toggles).groupBy(*PAIR, "event_id").agg(F.count(F.lit(1)).alias("_rows"))
+    # Hardly any events repeat: counting before the shuffle would only fill the memory of the tasks that read the log.
+    events = spread(confirmed(toggles).select(*PAIR, "event_id"), *PAIR, "event_id")
+    per_event = events.groupBy(*PAIR, "event_id").agg(F.count(F.lit(1)).alias("_rows"))
     per_pair = per_event.groupBy(*PAIR).agg(
         F.sum("_rows").alias("_raw"), F.count(F.lit(1)).alias("_unique")
     )

@@ -7,6 +7,7 @@ import datetime as dt
 from talkshelf.operators.likes import (
     apply_like_toggles,
     apply_like_toggles_deduped,
+    duplicate_delivery_flips,
     late_events,
     merge_like_state,
 )
@@ -90,3 +91,12 @@ def test_distinct_likers_sketch_bounds_on_large_talks(spark):
     assert est["small"] == 60
     for video, n in users.items():
         assert abs(est[video] - n) <= 0.05 * n, (video, est[video], n)
+
+
+def test_repeated_deliveries_are_counted_after_the_shuffle(spark):
+    rows = [(1, T0, "a", "u", True), (1, T0, "a", "u", True), (2, T0, "a", "u", True), (3, T0, "b", "u", True)]
+    flips = duplicate_delivery_flips(spark.createDataFrame(rows, SCHEMA))
+    assert [tuple(r) for r in flips.collect()] == [("a", "u", True, False, 1)]
+    flips = duplicate_delivery_flips(spark.createDataFrame(rows[:2], SCHEMA))
+    assert [tuple(r) for r in flips.collect()] == [("a", "u", False, True, 1)]
+    assert "RepartitionByExpression [videoId" in flips._jdf.queryExecution().toString()
