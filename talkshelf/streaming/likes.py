@@ -6,7 +6,7 @@ files. Each job is a built-in streaming aggregation in update mode:
 * like state: a confirmed-toggle counter per ``(videoId, userId)`` in the
   state store; a pair is liked while its count is odd. Likes never expire, so
   there is no watermark and a late row is never dropped; the state is one
-  counter per pair ever seen (use the RocksDB state store provider at scale).
+  counter per pair ever seen, kept on disk (see :data:`STATE_STORE`).
 * like counts: the same pair counters; each micro-batch turns the pairs that
   changed into a per-talk change of likers and adds it to the stored counts.
 * hourly counts: a counter per one-hour event-time window, again without a
@@ -34,6 +34,12 @@ from pyspark.sql.streaming import StreamingQuery
 TOGGLE_SCHEMA = "event_id bigint, ts timestamp, videoId string, userId string, ok boolean"
 PAIR = ["videoId", "userId"]
 COMPACT_EVERY = 20
+#: State grows with all pairs and events ever seen, so it lies on disk and takes a bounded part of memory.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_toggle_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -109,14 +115,24 @@ def _start(
     handler: Callable[[DataFrame, int], None],
     name: str,
 ) -> StreamingQuery:
-    return (
+    """Starts a stream with :data:`STATE_STORE`; one that resumes keeps the state store it began with."""
+    writer = (
         frame.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .foreachBatch(handler)
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream takes over the session's settings when it starts; afterwards the session has its own again.
+    conf = frame.sparkSession.conf
+    own = {key: conf.get(key, None) for key in STATE_STORE}
+    try:
+        for key, value in STATE_STORE.items():
+            conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in own.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def pair_counts(toggles: DataFrame, dedupe_within: str | None = None) -> DataFrame:

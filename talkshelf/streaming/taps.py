@@ -2,7 +2,7 @@
 
 Repeated deliveries are told apart by ``event_id`` in the state store. There is
 no watermark, so no tap is dropped however late it arrives; the state is one
-entry per event ever seen (use the RocksDB state store provider at scale).
+entry per event ever seen, kept on disk.
 
 * Sessions: each micro-batch appends its new taps to a table, from which
   :func:`sessions` groups them. A late tap may join two sessions, so sessions

@@ -122,3 +122,16 @@ def test_sessions_cross_midnight_and_end_after_half_an_hour(spark):
     rows = [(i, start + dt.timedelta(minutes=m), str(i % 2), "u") for i, m in enumerate(minutes)]
     got = taps.sessions(spark.createDataFrame(rows, taps.TAP_SCHEMA)).orderBy("first_tap").collect()
     assert [(r["taps"], r["talks"]) for r in got] == [(3, 2), (2, 2)]
+
+
+def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark):
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="run-state-")
+    spark.createDataFrame([(1, dt.datetime(2025, 1, 1), "a", "u", True)], S.TOGGLE_SCHEMA).write.parquet(f"{work}/log")
+    before = {key: spark.conf.get(key, None) for key in S.STATE_STORE}
+    talks = spark.createDataFrame([("a",)], "id string")
+    assert [r["_id"] for r in taps.stream_rising_talks(spark, f"{work}/log", talks, work).collect()] == ["a"]
+    with open(f"{work}/checkpoint/offsets/0") as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert {key: spark.conf.get(key, None) for key in S.STATE_STORE} == before
