@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from talkshelf.operators.links import talk_keys
-from talkshelf.operators.ranking import top_per_group
+from talkshelf.operators.ranking import spread, top_per_group
 from talkshelf.streaming.likes import _sink_exists, _start, _write_batch, read_latest, read_toggle_stream, run_to_end
 
 TAP_SCHEMA = "event_id bigint, ts timestamp, videoId string, userId string"
@@ -55,6 +55,8 @@ def sessions(taps: DataFrame, pause_minutes: int = 30) -> DataFrame:
     daily = Window.partitionBy("userId", "day").orderBy("at")
     timed = taps.where("userId IS NOT NULL AND ts IS NOT NULL").select(
         "userId", "videoId", "ts", F.unix_micros("ts").alias("at"), _utc_day().alias("day"))
+    # Sorting and grouping take many times the shuffled bytes, by which Spark would merge partitions.
+    timed = spread(timed, "userId", "day")
     begins = (F.col("at") - F.lag("at").over(daily) >= pause).cast("int")
     timed = timed.withColumn("begins", F.coalesce(begins, F.lit(0))).withColumn("stretch", F.sum("begins").over(daily))
     by_talk = timed.groupBy(*stretch, "videoId").agg(

@@ -135,3 +135,8 @@ def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark):
     with open(f"{work}/checkpoint/offsets/0") as f:
         assert "RocksDBStateStoreProvider" in f.read()
     assert {key: spark.conf.get(key, None) for key in S.STATE_STORE} == before
+
+
+def test_taps_are_sorted_by_as_many_tasks_as_there_are_partitions(spark):
+    plan = taps.sessions(spark.createDataFrame([], taps.TAP_SCHEMA))._jdf.queryExecution().toString()
+    assert "RepartitionByExpression [userId" in plan
