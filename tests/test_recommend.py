@@ -82,6 +82,25 @@ def test_recommendations_are_complete(spark, monkeypatch):
         assert len({t for _, t in mine} & candidates) == len(mine)
 
 
+def test_nearness_is_counted_from_whole_lists(spark, monkeypatch):
+    """Cosines are right however lists are cut and dealt, and no pair of talks is shuffled on its own."""
+    own = {f"u{u}": {f"t{(u * 7 + k * k) % 23}" for k in range(1 + u % 9)} for u in range(50)}
+    likers = {t: {u for u, talks in own.items() if t in talks} for t in set().union(*own.values())}
+    want = {(a, b): len(likers[a] & likers[b]) / math.sqrt(len(likers[a]) * len(likers[b])) for a in likers for b in likers if a != b and likers[a] & likers[b]}
+    likes = spark.createDataFrame([(u, t) for u, talks in own.items() for t in talks], "userId string, videoId string")
+    talks = recommend.number_talks(likes)
+    names = {r["talk"]: r["videoId"] for r in talks.collect()}
+    assert [names[t] for t in sorted(names)] == sorted(likers)
+    numbered = likes.join(talks, "videoId").select("userId", "talk")
+    for size, crowd in ((500, 20_000), (3, 4)):
+        monkeypatch.setattr(recommend, "SLICE", size)
+        monkeypatch.setattr(recommend, "CROWD", crowd)
+        near = recommend.talk_nearness(numbered)
+        assert {(names[r["talk"]], names[r["other"]]): r["near"] for r in near.collect()} == pytest.approx(want)
+        plan = near._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\([^)]*other", plan)
+
+
 def test_recommendations_beat_popularity(spark, small_dir):
     shares = models.recommendation_quality_job(spark, small_dir).first()
     assert shares["users"] > 50 and shares["personal"] >= 1.2 * shares["popularity"] > 0
