@@ -10,15 +10,18 @@ few rounds and the plan never grows with the number of rounds.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkshelf.operators.links import talk_keys
-from talkshelf.operators.ranking import ordered_positions, top_per_group
+from talkshelf.operators.ranking import ordered_positions, spread, top_per_group
 from talkshelf.sources.storage import cut_lineage
 
 CHECKPOINT_EVERY = 5
+#: PageRank goes on from a mixture of this many results.
+MIXED = 4
 
 
 def graph_nodes(talks: DataFrame) -> DataFrame:
@@ -75,18 +78,27 @@ def pagerank(
     ``y = 1/N + d * M y`` (mass of such nodes simply leaks), so the rounds need
     no global sum and the scores are ``y`` normalised once at the end. Each
     round is one join of the weighted links with ``y`` keyed on the source and
-    one sum per target, combined map-side. Rounds are chained lazily and cut
-    into the shared checkpoint folder every few rounds; the relative L1 change
-    is checked there and iteration stops below ``tol``.
+    one sum per target, combined map-side; the links are dealt and sorted by
+    source once. Rounds are chained lazily and cut into the shared checkpoint
+    folder every few rounds; the relative L1 change is checked there and
+    iteration stops below ``tol``. Until then the next rounds start from the mixture
+    of the last few results that changes least (Anderson, 1965), which about halves
+    the rounds. Should that ever gain less than plain rounds are sure to, it ends.
     """
-    n = nodes.count()
+    # Numbers instead of ids, as every round shuffles and compares them.
+    names = cut_lineage(nodes.select(F.col("node").alias("_id"), F.monotonically_increasing_id().alias("node")))
+    n = names.count()
     if n == 0:
         return nodes.select(F.col("node").alias("_id"), F.lit(0.0).alias("score")).limit(0)
-    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w"))
-    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    src, dst = (names.select(F.col("_id").alias(end), F.col("node").alias(f"_{end}")) for end in ("src", "dst"))
+    links = cut_lineage(edges.join(src, "src").join(dst, "dst").select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
+    outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    weighted = links.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w"))
+    weighted = spread(weighted, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
     teleport = 1.0 / n
-    y = cut_lineage(nodes.select("node", F.lit(teleport).alias("y"), F.lit(0.0).alias("_prev")))
+    y = names.select("node", F.lit(teleport).alias("y"))
+    past = names.select("node", F.array().cast("array<double>").alias("past"))
+    last, mixing = float("inf"), True
     for done in range(0, max_rounds, CHECKPOINT_EVERY):
         for _ in range(CHECKPOINT_EVERY):
             # Each node sends its own value to itself (kept as _prev) and a
@@ -103,15 +115,35 @@ def pagerank(
             y = sent.groupBy(F.col("_m.to").alias("node")).agg(
                 (F.lit(teleport) + F.sum("_m._in")).alias("y"), F.max("_m._old").alias("_prev")
             )
-        y = cut_lineage(y)
-        stats = y.agg(F.sum(F.abs(F.col("y") - F.col("_prev"))).alias("delta"), F.sum("y").alias("total")).first()
-        if stats["delta"] < tol * stats["total"]:
+        # The last results, newest first, each followed by its change.
+        kept = F.slice(F.concat(F.array(F.col("y"), F.col("y") - F.col("_prev")), "past"), 1, 2 * MIXED)
+        past = cut_lineage(y.join(past, "node").select("node", kept.alias("past")))
+        y = past.select("node", F.get("past", F.lit(0)).alias("y"))
+        size = min(done // CHECKPOINT_EVERY + 1, MIXED)
+        changes = [F.get("past", F.lit(2 * i + 1)) for i in range(size)]
+        products = [F.sum(a * b) for a in changes for b in changes]
+        delta, total, *products = past.agg(F.sum(F.abs(changes[0])), F.sum(F.get("past", F.lit(0))), *products).first()
+        change = delta / total
+        if change < tol:
             break
+        mixing = mixing and change < last * damping**CHECKPOINT_EVERY
+        last = change
+        if mixing:
+            shares = _least_change(np.array(products).reshape(size, size))
+            y = past.select("node", sum(F.lit(float(s)) * F.get("past", F.lit(2 * i)) for i, s in enumerate(shares)).alias("y"))
     else:
         raise RuntimeError(f"scores did not settle in {max_rounds} rounds")
     weighted.unpersist()
-    total = y.agg(F.sum("y")).first()[0]
-    return y.select(F.col("node").alias("_id"), (F.col("y") / F.lit(total)).alias("score"))
+    return y.join(names, "node").select("_id", (F.col("y") / F.lit(total)).alias("score"))
+
+
+def _least_change(products: np.ndarray) -> np.ndarray:
+    """The shares, adding up to 1, that make the smallest mixture of vectors with these inner products."""
+    k = len(products)
+    system = np.ones((k + 1, k + 1))
+    system[:k, :k] = products / np.trace(products)
+    system[k, k] = 0
+    return np.linalg.lstsq(system, np.append(np.zeros(k), 1.0), rcond=None)[0][:k]
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -39,6 +39,21 @@ def test_pagerank_matches_power_iteration(spark, odd_dir):
     assert max(abs(got[v] - x[idx[v]]) for v in nodes) < 1e-9
 
 
+def test_pagerank_settles_in_few_rounds(spark):
+    """Two halves that hardly link to each other, which plain rounds need about 140 rounds for."""
+    rng = np.random.default_rng(3)
+    links = {(int(a), int(b) if rng.random() < 0.01 else int(b) // 2 * 2 + int(a) % 2) for a, b in rng.integers(0, 200, (1500, 2))}
+    links = {(a, b) for a, b in links if a != b}
+    matrix = np.zeros((200, 200))
+    for a, b in links:
+        matrix[b, a] = 0.85 / sum(s == a for s, _ in links)
+    want = np.linalg.solve(np.eye(200) - matrix, np.full(200, 1 / 200))
+    nodes = spark.createDataFrame([(str(i),) for i in range(200)], "node string")
+    edges = spark.createDataFrame([(str(a), str(b)) for a, b in links], "src string, dst string")
+    got = {int(r["_id"]): r["score"] for r in pagerank(nodes, edges, max_rounds=70).collect()}
+    assert [got[i] for i in range(200)] == pytest.approx(list(want / want.sum()), abs=1e-10)
+
+
 def test_components_match_union_find(spark, odd_dir):
     nodes, edges = _graph(duck_for(odd_dir))
     parent = {v: v for v in nodes}
