@@ -24,7 +24,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     for _ in range(max_rounds):
         if not state[0]:
             break
-        links = stored(_small_star(_large_star(links, state[0]), state[0]), "links")
+        # Both stars read their links several times: storing them in between keeps each plan small.
+        links = stored(_large_star(links, state[0]), "links")
+        links = stored(_small_star(links, state[0]), "links")
         state, before = _state(links), state
         if state == before:
             break

@@ -9,7 +9,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from talkshelf.llm import exact_dedup, near_dedup
+from talkshelf.llm import components, exact_dedup, near_dedup, storage
 from talkshelf.llm.components import connected_components
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
@@ -137,6 +137,20 @@ def test_connected_components(spark):
     assert {r["node"]: r["component"] for r in found.collect()} == want
 
 
+def test_plans_of_components_stay_small(spark, monkeypatch):
+    """A round's plans hold few copies of what they read, so that many rounds fit into the driver's memory."""
+    leaves = []
+
+    def stored(df, name):
+        leaves.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return storage.stored(df, name)
+
+    monkeypatch.setattr(components, "stored", stored)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(50)], "a long, b long")
+    assert {r["component"] for r in components.connected_components(edges).collect()} == {0}
+    assert len(leaves) > 3 and max(leaves) <= 15
+
+
 def test_components_with_very_popular_nodes(spark):
     """Hubs with the smallest, a middle and the largest id, next to many small groups."""
     edges = [(hub, i) for hub, ids in ((0, range(1, 3000)), (5000, range(3500, 6500)), (20_000, range(7000, 9000))) for i in ids if i != hub]
