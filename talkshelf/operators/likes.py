@@ -90,9 +90,11 @@ def likers_at_each_toggle(toggles: DataFrame) -> DataFrame:
     arrived. ``liked``: whether the user likes the talk then; ``likers``: how many users do.
     """
     order = ["ts", "event_id"]
-    events = confirmed(toggles).select("event_id", "ts", *PAIR).dropDuplicates(["event_id"])
-    counted = running_total(events, PAIR, order, F.lit(1), "_taps")
-    judged = counted.withColumn("liked", F.col("_taps") % 2 == 1).drop("_taps")
+    # Copies of an event follow each other in their pair, so one shuffle by pair both drops them and numbers the rest.
+    pair = Window.partitionBy(*PAIR).orderBy(*order)
+    events = confirmed(toggles).select("event_id", "ts", *PAIR, F.lag("event_id").over(pair).alias("_before"))
+    events = events.where(~F.col("event_id").eqNullSafe(F.col("_before"))).drop("_before")
+    judged = events.withColumn("liked", F.row_number().over(pair) % 2 == 1)
     return running_total(judged, ["videoId"], order, F.when(F.col("liked"), 1).otherwise(-1), "likers")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from talkshelf.operators import likes, ranking
 from talkshelf.operators.likes import (
     apply_like_toggles,
     apply_like_toggles_deduped,
@@ -100,3 +101,12 @@ def test_repeated_deliveries_are_counted_after_the_shuffle(spark):
     flips = duplicate_delivery_flips(spark.createDataFrame(rows[:2], SCHEMA))
     assert [tuple(r) for r in flips.collect()] == [("a", "u", False, True, 1)]
     assert "RepartitionByExpression [videoId" in flips._jdf.queryExecution().toString()
+
+
+def test_only_totals_of_talks_are_summed_over_ranges(spark, monkeypatch):
+    summed = []
+    monkeypatch.setattr(likes, "running_total", lambda df, group, *rest: summed.append(group) or ranking.running_total(df, group, *rest))
+    log = toggles(spark, [("v", "a", True), ("v", "b", True), ("v", "a", True), ("v", "b", False), ("v", "a", True)])
+    got = likes.likers_at_each_toggle(log.unionByName(log.where("event_id = 2"))).orderBy("event_id").collect()
+    assert [(r["event_id"], r["liked"], r["likers"]) for r in got] == [(0, True, 1), (1, True, 2), (2, False, 1), (4, True, 2)]
+    assert summed == [["videoId"]]
