@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkshelf.operators.links import talk_keys
@@ -269,17 +269,22 @@ def nearest_marked(marked: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     round hands what a node has just found to the nodes that link to it. A target
     among a node's ``k`` nearest is also among those of the next node on the way
     there, so no node ever keeps more than ``k``, however rare marked nodes are.
+    Nodes that have found ``k`` are done: their links and targets leave the later rounds.
     """
-    front = cut_lineage(marked.select("node", F.col("node").alias("target"), F.lit(0).alias("hops")))
-    found, hops = front, 0
+    held = cut_lineage(marked.select("node", F.col("node").alias("target"), F.lit(0).alias("hops"), F.lit(k == 1).alias("done")))
+    found = front = held.drop("done")
+    hops = 0
     while not front.isEmpty():
         hops += 1
-        reached = front.join(edges, front["node"] == edges["dst"]).select(F.col("src").alias("node"), "target").distinct()
-        new = reached.join(found, ["node", "target"], "left_anti")
-        held = found.groupBy("node").agg(F.count(F.lit(1)).alias("_held"))
-        first = top_per_group(new, ["node"], [F.col("target").asc()], k, "_place").join(held, "node", "left")
-        room = F.col("_place") + F.coalesce("_held", F.lit(0)) <= k
-        front = cut_lineage(first.where(room).select("node", "target", F.lit(hops).alias("hops")))
+        done = held.where("done").select("node").distinct()
+        edges = cut_lineage(edges.join(done, edges["src"] == done["node"], "left_anti"))
+        reached = front.join(edges, front["node"] == edges["dst"]).select(F.col("src").alias("node"), "target", F.lit(hops).alias("hops"))
+        # What a node already holds has fewer hops, so it stays ahead of what has just reached the node.
+        known = held.where("NOT done").drop("done").unionByName(reached).groupBy("node", "target").agg(F.min("hops").alias("hops"))
+        best = top_per_group(known, ["node"], [F.col("hops").asc(), F.col("target").asc()], k, "_place")
+        size = F.count(F.lit(1)).over(Window.partitionBy("node"))
+        held = cut_lineage(best.select("node", "target", "hops", (size == k).alias("done")))
+        front = held.where(F.col("hops") == hops).drop("done")
         found = found.unionByName(front)
         if hops % CHECKPOINT_EVERY == 0:
             found = cut_lineage(found)

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from compare import duck_for
+from talkshelf.operators import graph as G
 from talkshelf.operators.graph import complete_links, connected_components, pagerank
 from talkshelf.plans import graph
+from talkshelf.sources.storage import cut_lineage
 
 
 def _graph(con):
@@ -112,3 +114,13 @@ def test_nearest_marked_follows_a_long_chain(spark):
     marked = spark.createDataFrame([("00",), ("07",), ("13",)], "node string")
     got = complete_links(marked, edges).collect()
     assert set(map(tuple, got)) == {("00", 1, "07", 7), ("00", 2, "13", 13), ("07", 1, "13", 6)}
+
+
+def test_links_of_nodes_with_a_full_page_leave_the_search(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(G, "cut_lineage", lambda df: kept.append(cut_lineage(df)) or kept[-1])
+    edges = spark.createDataFrame([("a", "m"), ("b", "a"), ("c", "b"), ("a", "c")], "src string, dst string")
+    found = G.nearest_marked(spark.createDataFrame([("m",)], "node string"), edges, 1)
+    assert set(map(tuple, found.collect())) == {("m", "m", 0), ("a", "m", 1), ("b", "m", 2), ("c", "m", 3)}
+    left = [df.count() for df in kept if "src" in df.columns]
+    assert left == [4, 2, 1, 0]
