@@ -22,6 +22,8 @@ from talkshelf.sources.storage import cut_lineage
 CHECKPOINT_EVERY = 5
 #: PageRank goes on from a mixture of this many results.
 MIXED = 4
+#: The paths over two links that a task makes, about.
+PATHS = 1_000_000
 
 
 def graph_nodes(talks: DataFrame) -> DataFrame:
@@ -250,14 +252,30 @@ def playlists(nodes: DataFrame, edges: DataFrame, likers: DataFrame, length: int
 def two_hop_suggestions(edges: DataFrame, k: int = 6) -> DataFrame:
     """Per node ``a``: up to ``k`` nodes two links away that ``a`` does not link to.
 
-    ``paths`` counts distinct middle nodes; ties go to the smaller id.
+    ``paths`` counts distinct middle nodes; ties go to the smaller id. A middle
+    node has as many paths as links in times links out. Where these are many, its links in
+    are dealt into slices, so that tasks, whose number grows with all paths, make about
+    ``PATHS`` each.
     """
-    first = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    second = edges.select(F.col("src").alias("b"), F.col("dst").alias("c"))
-    paths = first.join(second, "b").where(F.col("a") != F.col("c"))
-    direct = edges.select(F.col("src").alias("a"), F.col("dst").alias("c"))
-    fresh = paths.join(direct, ["a", "c"], "left_anti")
-    counted = fresh.groupBy("a", "c").agg(F.count(F.lit(1)).alias("paths"))
+    edges = cut_lineage(edges)
+    ends = edges.select(F.col("dst").alias("b"), F.lit(1).alias("into"), F.lit(0).alias("out"))
+    ends = ends.unionByName(edges.select(F.col("src").alias("b"), F.lit(0).alias("into"), F.lit(1).alias("out")))
+    middle = ends.groupBy("b").agg((F.sum("into") * F.sum("out")).alias("_paths")).where("_paths > 0")
+    middle = cut_lineage(middle.select("b", "_paths", F.ceil(F.col("_paths") / PATHS).cast("int").alias("slices")))
+    tasks = (middle.agg(F.sum("_paths")).first()[0] or 0) // PATHS + 1
+    middle = middle.drop("_paths")
+    first = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).join(middle, "b")
+    first = first.select("a", "b", F.pmod(F.xxhash64("a"), "slices").cast("int").alias("slice"))
+    second = edges.select(F.col("src").alias("b"), F.col("dst").alias("c")).join(middle, "b")
+    second = second.select("b", "c", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    # Few links make very many paths, so neither side is broadcast or merged into few tasks by its size.
+    first, second = (spread(side, "b", "slice", at_least=tasks) for side in (first, second))
+    paths = first.join(second.hint("merge"), ["b", "slice"]).where(F.col("a") != F.col("c"))
+    direct = edges.select(F.col("src").alias("a"), F.col("dst").alias("c"), F.lit(True).alias("linked"))
+    # Nearly all pairs of ends have few paths: counting before the shuffle would only fill memory.
+    ends = spread(paths.select("a", "c", F.lit(False).alias("linked")).unionByName(direct), "a", "c", at_least=tasks)
+    counted = ends.groupBy("a", "c").agg(F.count(F.lit(1)).alias("paths"), F.bool_or("linked").alias("linked"))
+    counted = counted.where("NOT linked").drop("linked")
     ranked = top_per_group(counted, ["a"], [F.col("paths").desc(), F.col("c").asc()], k)
     return ranked.select(F.col("a").alias("_id"), F.col("rank").cast("int"), F.col("c").alias("suggested_id"), "paths")
 

@@ -26,8 +26,8 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partitions ``df`` on ``keys`` into ``spark.sql.shuffle.partitions`` parts.
+def spread(df: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
+    """Hash-partitions ``df`` on ``keys`` into ``spark.sql.shuffle.partitions`` parts, or ``at_least`` so many.
 
     Adaptive execution merges small shuffle outputs by their size, which is
     right for most stages but not for a stage whose explode multiplies each
@@ -36,7 +36,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     aggregation on ``keys`` placed after this reuses its partitioning and the
     multiplying stage runs on every partition.
     """
-    return df.repartition(_partitions(df), *keys)
+    return df.repartition(max(_partitions(df), at_least), *keys)
 
 
 def ordered_positions(

@@ -7,6 +7,7 @@ import pytest
 
 from compare import duck_for
 from talkshelf.operators import graph as G
+from talkshelf.operators import ranking
 from talkshelf.operators.graph import complete_links, connected_components, pagerank
 from talkshelf.plans import graph
 from talkshelf.sources.storage import cut_lineage
@@ -116,6 +117,19 @@ def test_nearest_marked_follows_a_long_chain(spark):
     assert set(map(tuple, got)) == {("00", 1, "07", 7), ("00", 2, "13", 13), ("07", 1, "13", 6)}
 
 
+def test_paths_over_a_hub_are_dealt_over_tasks(spark, monkeypatch):
+    """Thirty nodes link to a hub that links to thirty others: 900 paths, made in slices of ten."""
+    monkeypatch.setattr(G, "PATHS", 10)
+    dealt = []
+    monkeypatch.setattr(G, "spread", lambda df, *keys, at_least=1: dealt.append((df, at_least)) or ranking.spread(df, *keys, at_least=at_least))
+    links = [(f"a{i:02}", "hub") for i in range(30)] + [("hub", f"c{i:02}") for i in range(30)] + [("a00", "c00")]
+    got = set(map(tuple, G.two_hop_suggestions(spark.createDataFrame(links, "src string, dst string"), k=2).collect()))
+    want = {(f"a{i:02}", rank, f"c{rank - 1 + (i == 0):02}", 1) for i in range(30) for rank in (1, 2)}
+    assert got == want
+    assert [tasks for _, tasks in dealt] == [91, 91, 91]
+    assert max(r["count"] for r in dealt[0][0].groupBy("b", "slice").count().collect()) < 10
+
+
 def test_links_of_nodes_with_a_full_page_leave_the_search(spark, monkeypatch):
     kept = []
     monkeypatch.setattr(G, "cut_lineage", lambda df: kept.append(cut_lineage(df)) or kept[-1])
